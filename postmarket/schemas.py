@@ -45,7 +45,7 @@ INSTAGRAM_POSTS = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("caption", T.StringType()),
     T.StructField("hashtags", T.ArrayType(T.StringType())),
-    T.StructField("scraped_at", T.TimestampType()),
+    T.StructField("scraped_at", T.TimestampNTZType()),
 ])
 
 TWEETS = T.StructType([
@@ -60,7 +60,7 @@ TWEETS = T.StructType([
     T.StructField("created_at", T.StringType()),
     T.StructField("full_text", T.StringType()),
     T.StructField("lang", T.StringType()),
-    T.StructField("scraped_at", T.TimestampType()),
+    T.StructField("scraped_at", T.TimestampNTZType()),
 ])
 
 TIKTOK_POSTS = T.StructType([
@@ -77,7 +77,7 @@ TIKTOK_POSTS = T.StructType([
         T.StructField("title", T.StringType()),
         T.StructField("original", T.BooleanType()),
     ])),
-    T.StructField("scraped_at", T.TimestampType()),
+    T.StructField("scraped_at", T.TimestampNTZType()),
 ])
 
 EXPORT_LINES = T.StructType([
