@@ -172,14 +172,23 @@ def _canonical_parts(spark: SparkSession, data_dir: str):
     return tw, ig, labels
 
 
+def weekly_features_from(tweets: DataFrame, instagram: DataFrame, bars: DataFrame,
+                         companies: DataFrame) -> DataFrame:
+    """The weekly feature table from raw tweet, Instagram, bar and company tables."""
+    tw = posts.platform_weekly(tweets, TWITTER, "zero")
+    ig = posts.platform_weekly(instagram, INSTAGRAM, "skip")
+    labels = market.stock_labels(bars, companies)
+    return features.join_features([tw, ig], labels, [TWITTER, INSTAGRAM])
+
+
 def weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company and week: Twitter and Instagram engagement with the week's labels.
 
     Labels, and the mean weekly volume behind them, are computed over every bar
     week before the join; only weeks present in all three inputs remain.
     """
-    tw, ig, labels = _canonical_parts(spark, data_dir)
-    return features.join_features([tw, ig], labels, [TWITTER, INSTAGRAM])
+    return weekly_features_from(tables.tweets(spark, data_dir), tables.instagram_posts(spark, data_dir),
+                                tables.stock_bars(spark, data_dir), tables.companies(spark, data_dir))
 
 
 def weekly_features_all_platforms(spark: SparkSession, data_dir: str) -> DataFrame:

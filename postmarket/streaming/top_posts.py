@@ -1,0 +1,67 @@
+"""Streaming above-average post matches, kept current as posts are collected.
+
+The match of a post depends on its company's mean over every post seen so far,
+so a new post can withdraw earlier matches. Each micro-batch therefore:
+
+1. appends its new posts (each id once, usable day) to a post store, one
+   folder per batch id, so a retried batch rewrites the same folder;
+2. recomputes the matches of the companies that batch touched, from the whole
+   store, and replaces only those companies' partitions of the match table.
+
+The bars are a static table joined on (company, day). The query checkpoint
+lets a stopped stream resume without losing or repeating batches; reading the
+store removes any repeated id again, so a replayed batch cannot double count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from postmarket.operators import daily
+from postmarket.sources import files
+from postmarket.streaming.engagement import distinct_valid_posts
+
+STORE_COLUMNS = ["company", "id", "ownerUsername", "timestamp", "likesCount", "commentsCount"]
+
+
+def _store(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.parquet(store_path).select(*STORE_COLUMNS)
+
+
+def matches_from_store(posts: DataFrame, bars: DataFrame) -> DataFrame:
+    """The above-average matches over stored posts (means over all of them)."""
+    return daily.daily_top_post_market(posts, bars)
+
+
+def start_top_post_matches(stream: DataFrame, bars: DataFrame, store_path: str, matches_path: str,
+                           checkpoint: str, available_now: bool = False,
+                           repeat_window: str = "1 day") -> StreamingQuery:
+    """Start the stream that keeps the match table of touched companies current."""
+    spark = bars.sparkSession
+    valid = distinct_valid_posts(stream.select(*STORE_COLUMNS, "scraped_at"), repeat_window)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        files.write_partitioned_parquet(
+            batch.select(*STORE_COLUMNS).withColumn("batch_id", F.lit(batch_id)),
+            store_path, ("batch_id",))
+        # The touched companies of one batch: a short list, taken to the driver.
+        touched = [r.company for r in batch.select("company").distinct().collect()]
+        if not touched:
+            return
+        posts = _store(spark, store_path).filter(F.col("company").isin(touched))
+        company_bars = bars.filter(F.col("company").isin(touched))
+        files.write_partitioned_parquet(matches_from_store(posts, company_bars), matches_path,
+                                        ("company",))
+
+    writer = (valid.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(apply_batch))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def current_matches(spark: SparkSession, matches_path: str) -> DataFrame:
+    """The match table as it stands, in the daily match columns."""
+    df = spark.read.parquet(matches_path)
+    return df.select(*daily.DAILY_COLUMNS)
