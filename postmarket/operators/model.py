@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmarket.functions import measures
@@ -115,7 +115,8 @@ def fit_network(x: np.ndarray, y: np.ndarray, seed: int, n_hidden: int = 25, n_c
 
 def train_models(train_rows: DataFrame, label: str = "highChange", features: Sequence[str] = FEATURES,
                  seed: int = 42, n_hidden: int = 25, n_classes: int = 2, epochs: int = 30,
-                 batch_size: int = 4, learning_rate: float = 0.1) -> DataFrame:
+                 batch_size: int = 4, learning_rate: float = 0.1,
+                 num_tasks: int | None = None) -> DataFrame:
     """One fitted model row per company (schema ``MODEL_SCHEMA``), from its training rows.
 
     A missing feature value counts as 0.
@@ -140,19 +141,36 @@ def train_models(train_rows: DataFrame, label: str = "highChange", features: Seq
             "w2": m["w2"].reshape(-1).tolist(), "b2": m["b2"].tolist(), "loss": m["loss"],
         }])
 
-    return rows.groupBy("company").applyInPandas(fit, MODEL_SCHEMA)
+    # One task per group of companies, spread over the cluster: an explicit
+    # repartition keeps adaptive execution from packing every company into one
+    # Python task, and the grouping reuses this partitioning without a second shuffle.
+    tasks = num_tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, "company").groupBy("company").applyInPandas(fit, MODEL_SCHEMA)
 
 
-def _scores(features: Sequence[str], n_hidden: int, n_classes: int) -> tuple[Column, Column, Column]:
-    """Standardised inputs, hidden activations and output scores of a model row beside a feature row."""
-    xs = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0D)" for c in features)
+def _score_columns(features: Sequence[str], n_hidden: int, n_classes: int) -> tuple[list, list, list]:
+    """Standardised inputs, hidden activations and output scores as plain column arithmetic.
+
+    The network is small and its shape fixed, so the forward pass unrolls into
+    ordinary expressions that whole-stage code generation compiles, with no
+    per-row lambda evaluation.
+    """
     d, h, k = len(features), n_hidden, n_classes
-    z = f"transform(array({xs}), (v, i) -> (v - mean[i]) / scale[i])"
-    hidden = (f"transform(sequence(0, {h - 1}), j -> 1D / (1D + exp(-(b1[j] + "
-              f"aggregate(sequence(0, {d - 1}), 0D, (acc, i) -> acc + _z[i] * w1[i * {h} + j])))))")
-    out = (f"transform(sequence(0, {k - 1}), c -> b2[c] + "
-           f"aggregate(sequence(0, {h - 1}), 0D, (acc, j) -> acc + _h[j] * w2[j * {k} + c]))")
-    return F.expr(z), F.expr(hidden), F.expr(out)
+    z = [((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.col("mean")[i]) / F.col("scale")[i])
+         .alias(f"_z{i}") for i, c in enumerate(features)]
+    hidden = []
+    for j in range(h):
+        pre = F.col("b1")[j]
+        for i in range(d):
+            pre = pre + F.col(f"_z{i}") * F.col("w1")[i * h + j]
+        hidden.append((F.lit(1.0) / (F.lit(1.0) + F.exp(-pre))).alias(f"_h{j}"))
+    out = []
+    for c in range(k):
+        o = F.col("b2")[c]
+        for j in range(h):
+            o = o + F.col(f"_h{j}") * F.col("w2")[j * k + c]
+        out.append(o.alias(f"_o{c}"))
+    return z, hidden, out
 
 
 def score(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES,
@@ -161,13 +179,17 @@ def score(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES
 
     Models are one row per company and are broadcast to the feature rows.
     """
-    z, hidden, out = _scores(features, n_hidden, n_classes)
+    z, hidden, out = _score_columns(features, n_hidden, n_classes)
     params = models.select("company", "mean", "scale", "w1", "b1", "w2", "b2")
     joined = rows.join(F.broadcast(params), "company")
-    scored = (joined.withColumn("_z", z).withColumn("_h", hidden).withColumn("_o", out)
-              .withColumn("prediction",
-                          F.array_position(F.col("_o"), F.array_max(F.col("_o"))).cast("int") - 1))
-    return scored.drop("mean", "scale", "w1", "b1", "w2", "b2", "_z", "_h", "_o")
+    base = joined.columns
+    scored = joined.select(*base, *z)
+    scored = scored.select(*base, *hidden)
+    scored = scored.select(*base, *out)
+    outs = F.array(*[F.col(f"_o{c}") for c in range(n_classes)])
+    prediction = (F.array_position(outs, F.array_max(outs)).cast("int") - 1).alias("prediction")
+    keep = [c for c in base if c not in ("mean", "scale", "w1", "b1", "w2", "b2")]
+    return scored.select(*keep, prediction)
 
 
 def accuracy_table(scored: DataFrame, label: str = "label") -> DataFrame:

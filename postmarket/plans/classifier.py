@@ -43,10 +43,38 @@ def fitted_models(split: DataFrame, label: str = "highChange", **params) -> Data
     return model.train_models(split.filter(F.col("split") == "train"), label, seed=SEED, **params)
 
 
+def save_models(models: DataFrame, path: str) -> None:
+    """Store fitted models (one row per company); only the companies present are replaced."""
+    files.write_partitioned_parquet(models.withColumn("model_company", F.col("company")), path,
+                                    ("model_company",))
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(model.MODEL_SCHEMA).parquet(path)
+
+
+def prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+            name: str = "classifier") -> tuple[DataFrame, DataFrame, str]:
+    """Write the split rows and the fitted models once; return both read back and the folder.
+
+    Later steps read these written tables instead of re-running the feature
+    plan and the training, which also cuts the lineage at the model.
+    """
+    out = out_dir or scratch_dir(spark, name)
+    files.write_partitioned_parquet(split_table(spark, data_dir), f"{out}/split", ())
+    split = spark.read.parquet(f"{out}/split")
+    save_models(fitted_models(split), f"{out}/models")
+    return split, load_models(spark, f"{out}/models"), out
+
+
+def _test_rows(split: DataFrame) -> DataFrame:
+    return (split.filter(F.col("split") == "test")
+            .withColumn("label", F.col("highChange").cast("int")))
+
+
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one network per company on its training weeks; report shape and training accuracy."""
-    split = split_table(spark, data_dir)
-    models = fitted_models(split)
+    split, models, _ = prepare(spark, data_dir, name="train_classifier")
     train = split.filter(F.col("split") == "train").withColumn("label", F.col("highChange"))
     acc = model.accuracy_table(model.score(train, models))
     return (models.select("company", "n_features", "n_hidden", "n_classes", "train_rows")
@@ -55,16 +83,14 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training loss after each epoch, per company."""
-    return model.loss_table(fitted_models(split_table(spark, data_dir)))
+    _, models, _ = prepare(spark, data_dir, name="training_loss")
+    return model.loss_table(models)
 
 
 def score_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and true highChange for each held-out week."""
-    split = split_table(spark, data_dir)
-    test = split.filter(F.col("split") == "test")
-    scored = model.score(test, fitted_models(split))
-    return scored.select("company", "week", F.col("highChange").cast("int").alias("label"),
-                         "prediction")
+    split, models, _ = prepare(spark, data_dir, name="score_weeks")
+    return model.score(_test_rows(split), models).select("company", "week", "label", "prediction")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,26 +98,17 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.accuracy_table(score_weeks(spark, data_dir))
 
 
-def save_models(models: DataFrame, path: str) -> None:
-    """Store fitted models (one row per company); only the companies present are replaced."""
-    files.write_partitioned_parquet(models.withColumn("model_company", F.col("company")), path,
-                                    ("model_company",))
-
-
-def load_models(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(model.MODEL_SCHEMA).parquet(path)
-
-
 def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the fitted models, load them back, and score the test weeks with both."""
-    path = f"{out_dir or scratch_dir(spark, 'model_round_trip')}/models"
+    """Score the test weeks with the fitted models and with a copy loaded back from storage."""
+    out = out_dir or scratch_dir(spark, "model_round_trip")
     split = split_table(spark, data_dir)
-    save_models(fitted_models(split), path)
-    stored = load_models(spark, path)
-    test = split.filter(F.col("split") == "test")
-    original = model.score(test, stored).select("company", "week", "prediction")
-    # The copy is a second, independent read of the stored models.
-    copy = spark.read.schema(model.MODEL_SCHEMA).parquet(path)
+    files.write_partitioned_parquet(split, f"{out}/split", ())
+    split = spark.read.parquet(f"{out}/split")
+    fitted = fitted_models(split)
+    save_models(fitted, f"{out}/models")
+    test = _test_rows(split)
+    original = model.score(test, fitted).select("company", "week", "prediction")
+    copy = load_models(spark, f"{out}/models")
     reloaded = model.score(test, copy).select("company", "week",
                                               F.col("prediction").alias("reloaded_prediction"))
     return original.join(reloaded, ["company", "week"])
@@ -100,26 +117,22 @@ def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train per company, store the models and loss history, score held-out weeks with the copy.
 
-    Writes ``<out>/models`` and ``<out>/loss``. Returns per company the split
-    sizes, the held-out accuracy and the majority-class rate of the test rows.
+    Writes ``<out>/split``, ``<out>/models`` and ``<out>/loss``. Returns per
+    company the split sizes, the held-out accuracy and the majority-class rate
+    of the test rows.
     """
-    out = out_dir or scratch_dir(spark, "classifier_job")
-    split = split_table(spark, data_dir)
-    save_models(fitted_models(split), f"{out}/models")
-    stored = load_models(spark, f"{out}/models")
+    split, stored, out = prepare(spark, data_dir, out_dir, "classifier_job")
     files.write_partitioned_parquet(model.loss_table(stored), f"{out}/loss", ())
-    test = split.filter(F.col("split") == "test").withColumn("label", F.col("highChange").cast("int"))
-    scored = model.score(test, stored)
+    scored = model.score(_test_rows(split), stored)
     per_company = scored.groupBy("company").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("prediction") == F.col("label")).cast("long").alias("correct"),
         F.count_if(F.col("label") == 1).cast("long").alias("_pos"))
     top = F.greatest("_pos", F.col("test_rows") - F.col("_pos"))
-    result = (stored.select("company", "train_rows").join(per_company, "company")
-              .select("company", "train_rows", "test_rows", "correct",
-                      measures.floor_percent("correct", "test_rows").alias("accuracy"),
-                      measures.floor_percent(top, "test_rows").alias("majority_rate")))
-    return result
+    return (stored.select("company", "train_rows").join(per_company, "company")
+            .select("company", "train_rows", "test_rows", "correct",
+                    measures.floor_percent("correct", "test_rows").alias("accuracy"),
+                    measures.floor_percent(top, "test_rows").alias("majority_rate")))
 
 
 TRAIN_TEST_SPLIT_SQL_TEMPLATE = """
