@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmarket.functions import records
@@ -87,3 +88,38 @@ def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str] = ("co
     """Parquet partitioned by ``by``; only the partitions present in ``df`` are replaced."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
+
+
+def company_from_path(path_col: str = "_metadata.file_path") -> Column:
+    """The company key taken from a file path (``.../company=<key>/file`` or ``.../<key>/file``)."""
+    path = F.col(path_col)
+    partitioned = F.regexp_extract(path, r"company=([^/]+)/[^/]*$", 1)
+    parent = F.regexp_extract(path, r"([^/]+)/[^/]*$", 1)
+    return F.when(partitioned != "", partitioned).otherwise(parent)
+
+
+def read_company_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
+                     multiline: bool = False) -> DataFrame:
+    """Per-company CSV exports from any Hadoop-compatible location, in one scan.
+
+    Every column is read as text, the declared columns are picked by name and
+    cast, and ``company`` comes from each file's folder. The CSV reader takes
+    the header of one file for all files of a call, so one call covers files
+    of one column layout; ``read_company_csv_layouts`` combines several.
+    """
+    raw = read_csv_strings(spark, paths, multiline)
+    fields = [f for f in schema.fields if f.name != "company"]
+    typed = select_declared(raw.withColumn("_source_path", F.col("_metadata.file_path")),
+                            T.StructType([*fields, T.StructField("_source_path", T.StringType())]))
+    return typed.select(company_from_path("_source_path").alias("company"),
+                        *[f.name for f in fields])
+
+
+def read_company_csv_layouts(spark: SparkSession, path_groups: Sequence[str | Sequence[str]],
+                             schema: T.StructType, multiline: bool = False) -> DataFrame:
+    """Per-company CSV exports of several column layouts, one group of paths per layout."""
+    frames = [read_company_csv(spark, paths, schema, multiline) for paths in path_groups]
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other)
+    return out
