@@ -2,8 +2,8 @@
 
 Means are taken per company over all valid posts before any filter or join, as
 whole-history statistics. They are one row per company and are broadcast back
-onto the posts, so posts are never shuffled by company (a company may hold a
-large share of all posts). The post-to-bar join is an equi-join on
+onto the posts after a size check, so posts are not shuffled by company (a
+company may hold a large share of all posts). The post-to-bar join is an equi-join on
 (company, Date); adaptive execution picks its strategy from runtime sizes and
 splits skewed days.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmarket.functions import measures
-from postmarket.operators import market, posts
+from postmarket.operators import joins, market, posts
 from postmarket.schemas import INSTAGRAM
 
 POST_COLS = ("ownerUsername", "timestamp", "likesCount", "commentsCount")
@@ -41,7 +41,7 @@ def engagement_means(valid: DataFrame) -> DataFrame:
 def with_deviation(valid: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """Add the company means and signed percent deviations of likes and comments."""
     means = engagement_means(valid) if means is None else means
-    return (valid.join(F.broadcast(means.select("company", "m_likes", "m_comments")), "company")
+    return (joins.join_small(valid, means.select("company", "m_likes", "m_comments"), "company")
             .withColumn("percent_likes_dev", measures.percent_deviation("likesCount", "m_likes"))
             .withColumn("percent_comments_dev",
                         measures.percent_deviation("commentsCount", "m_comments")))

@@ -78,6 +78,7 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, store: str) -> int:
     delta = weekly_state(new)
     affected = delta.select("week").distinct()
 
+    # At most one row per week of the data's span.
     current = read_state(spark, store).join(F.broadcast(affected), "week", "left_semi")
     merged = (current.alias("c").join(delta.alias("d"), ["company", "week"], "full")
               .select("company", "week",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmarket.functions import dates, measures
+from postmarket.operators import joins
 
 WEEK_KEY = ("company", "week")
 
@@ -34,12 +35,12 @@ def drop_first_bar(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Remove the earliest bar of every company flagged ``drop_first_bar``.
 
     The flagged list and the per-company first dates hold one row per company,
-    so both are broadcast; the bars keep their partitioning.
+    so both are broadcast after a size check; the bars keep their partitioning.
     """
     flagged = companies.filter(F.col("drop_first_bar")).select("company").distinct()
-    firsts = (bars.join(F.broadcast(flagged), "company", "left_semi")
+    firsts = (joins.join_small(bars.select("company", "Date"), flagged, "company", "left_semi")
               .groupBy("company").agg(F.min("Date").alias("Date")))
-    return bars.join(F.broadcast(firsts), ["company", "Date"], "left_anti")
+    return joins.join_small(bars, firsts, ["company", "Date"], "left_anti")
 
 
 def labelled_bars(bars: DataFrame, companies: DataFrame | None, drop_first: bool = True,
@@ -137,11 +138,11 @@ def weekly_close_range(wb: DataFrame, threshold: float = measures.PRICE_MOVE_THR
 def with_bar_moves(bars: DataFrame) -> DataFrame:
     """``Change_Price`` (basis points) and ``Change_Volume`` (percent from the company mean).
 
-    The mean volume is one row per company and is broadcast back, so the bars
-    are never gathered by company.
+    The mean volume is one row per company and is broadcast back after a size
+    check, so the bars are not gathered by company.
     """
     mean_vol = bars.groupBy("company").agg(F.avg("Volume").alias("_mean_volume"))
-    return (bars.join(F.broadcast(mean_vol), "company")
+    return (joins.join_small(bars, mean_vol, "company")
             .withColumn("Change_Price", measures.price_move_bp("Open", "Close"))
             .withColumn("Change_Volume", measures.volume_move_pct("Volume", "_mean_volume"))
             .drop("_mean_volume"))
@@ -166,7 +167,7 @@ def seasonal_volume_flag(bars: DataFrame) -> DataFrame:
     b = distinct_bars(bars.select("company", "Date", "Volume")) \
         .withColumn("week_of_year", dates.iso_week("Date"))
     avg_vol = b.groupBy("company", "week_of_year").agg(F.avg("Volume").alias("avgVol"))
-    # One row per company and week number (at most 53 per company): broadcast back.
-    joined = b.join(F.broadcast(avg_vol), ["company", "week_of_year"])
+    # At most 53 rows per company: broadcast back when the checked size allows.
+    joined = joins.join_small(b, avg_vol, ["company", "week_of_year"])
     return joined.select("company", "Date", "week_of_year", "Volume", "avgVol",
                          measures.threshold_flag("Volume", "avgVol").alias("aboveAvgVol"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmarket.functions import measures
+from postmarket.operators import joins
 
 FEATURES = ["instaLikeCountSum", "instaCommentCountSum", "instaLikeCountAvg", "instaCommentCountAvg"]
 LABELS = ["highChange", "aboveAvgVol"]
@@ -177,11 +178,12 @@ def score(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES
           n_hidden: int = 25, n_classes: int = 2) -> DataFrame:
     """Add ``prediction``: the class with the highest score under the company's model.
 
-    Models are one row per company and are broadcast to the feature rows.
+    Models are one row per company (about 1.3 KB each) and are broadcast to
+    the feature rows when their checked count allows.
     """
     z, hidden, out = _score_columns(features, n_hidden, n_classes)
     params = models.select("company", "mean", "scale", "w1", "b1", "w2", "b2")
-    joined = rows.join(F.broadcast(params), "company")
+    joined = joins.join_small(rows, params, "company", max_rows=200_000)
     base = joined.columns
     scored = joined.select(*base, *z)
     scored = scored.select(*base, *hidden)
