@@ -4,33 +4,30 @@ Per-company figures (mean likes, mean volume, first bar, fitted model) hold one
 row per company. Broadcasting them keeps the large side where it is: no shuffle
 by company, which would put a company holding a large share of the rows into
 one task. The number of companies is not bounded in advance, though, so the
-small side is first materialised with ``checkpoint()`` (in the cluster's
-checkpoint folder), counted, and broadcast only under a row limit. Above the
-limit the join is a plain shuffle join, where adaptive execution splits the
-partitions of hot keys.
+small side is first persisted and counted, and broadcast only under a row
+limit. Above the limit the join is a plain shuffle join, where adaptive
+execution splits the partitions of hot keys. A lost cached block is rebuilt
+from lineage, which for these tables is one aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmarket.session import checkpoint_root
-
 # Rows of a per-key statistics table that may be broadcast; tables wider than a
 # handful of numbers per row should pass a smaller limit.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def checked_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """The materialised table and whether it is small enough to broadcast."""
-    spark = df.sparkSession
-    conf_limit = spark.conf.get("postmarket.broadcast.maxRows", None)
+    """The persisted table and whether it is small enough to broadcast."""
+    conf_limit = df.sparkSession.conf.get("postmarket.broadcast.maxRows", None)
     limit = int(conf_limit) if conf_limit else max_rows
-    checkpoint_root(spark)
-    materialised = df.checkpoint(eager=True)
+    materialised = df.persist(StorageLevel.MEMORY_AND_DISK)
     return materialised, materialised.count() <= limit
 
 
