@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmarket.functions import dates
@@ -95,18 +95,36 @@ def with_iso_year_week(valid: DataFrame) -> DataFrame:
             .withColumn("iso_week", dates.iso_week("post_day")))
 
 
-def post_sequence(valid: DataFrame, platform: Platform) -> DataFrame:
+def post_sequence(valid: DataFrame, platform: Platform, work_dir: str,
+                  num_partitions: int | None = None) -> DataFrame:
     """Number posts 1, 2, ... within (company, week) by day, time text, then id.
 
-    The window is partitioned by (company, week), so one task holds one
-    company-week of posts, never a whole company.
+    A week of a hot company may hold a large share of all posts, so the
+    numbering is not a window over (company, week). Instead the posts are
+    range-partitioned and sorted on the full order (which splits a large week
+    across tasks), each row takes its position inside its sorted partition, and
+    a small table of per-partition group counts gives every (week, partition)
+    piece the number of the week's posts in earlier partitions. The positioned
+    rows are written once to ``work_dir`` (a new folder), so both passes see
+    the same positions.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("company", "week").orderBy(
-        "post_day", platform.time_col, platform.id_col)
-    return valid.select("company", "week", platform.id_col,
-                        F.row_number().over(w).cast("int").alias("seq"))
+    spark = valid.sparkSession
+    order = ["company", "week", "post_day", platform.time_col, platform.id_col]
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    positioned = (valid.select(*order).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                  .withColumn("_part", F.spark_partition_id())
+                  .withColumn("_pos", F.monotonically_increasing_id()))
+    positioned.write.parquet(work_dir)
+    rows = spark.read.parquet(work_dir)
+
+    earlier = (Window.partitionBy("company", "week").orderBy("_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    pieces = (rows.groupBy("company", "week", "_part")
+              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    numbered = rows.join(pieces, ["company", "week", "_part"])
+    seq = F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)
+    return numbered.select("company", "week", platform.id_col, seq.cast("int").alias("seq"))
 
 
 def combine_accounts(*frames: DataFrame) -> DataFrame:

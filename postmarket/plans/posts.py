@@ -11,6 +11,7 @@ from postmarket.functions import dates
 from postmarket.operators import posts
 from postmarket.plans import common_sql as q
 from postmarket.schemas import INSTAGRAM, PLATFORMS, TWITTER
+from postmarket.session import scratch_dir
 from postmarket.sources import tables
 
 
@@ -39,7 +40,7 @@ def posts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts numbered 1, 2, ... within their company-week by day, time text, then id."""
     valid = posts.valid_posts(tables.instagram_posts(spark, data_dir), INSTAGRAM, [])
-    return posts.post_sequence(valid, INSTAGRAM)
+    return posts.post_sequence(valid, INSTAGRAM, f"{scratch_dir(spark, 'post_sequence')}/positioned")
 
 
 def post_date_variants(spark: SparkSession, data_dir: str) -> DataFrame:

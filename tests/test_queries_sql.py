@@ -50,3 +50,15 @@ ORDERED = [
 @pytest.mark.parametrize("query,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
 def test_listing_order(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), sql, odd_dir, ordered=True)
+
+
+def test_post_sequence_independent_of_partition_count(spark, odd_dir):
+    from postmarket.operators import posts as post_ops
+    from postmarket.schemas import INSTAGRAM
+    from postmarket.session import scratch_dir
+    from postmarket.sources import tables
+
+    valid = post_ops.valid_posts(tables.instagram_posts(spark, odd_dir), INSTAGRAM, [])
+    many = post_ops.post_sequence(valid, INSTAGRAM, scratch_dir(spark, "seq_a"), num_partitions=13)
+    one = post_ops.post_sequence(valid, INSTAGRAM, scratch_dir(spark, "seq_b"), num_partitions=1)
+    assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0
