@@ -61,7 +61,7 @@ def prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     plan and the training, which also cuts the lineage at the model.
     """
     out = out_dir or scratch_dir(spark, name)
-    files.write_partitioned_parquet(split_table(spark, data_dir), f"{out}/split", ())
+    files.write_table(split_table(spark, data_dir), f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     save_models(fitted_models(split), f"{out}/models")
     return split, load_models(spark, f"{out}/models"), out
@@ -102,7 +102,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Score the test weeks with the fitted models and with a copy loaded back from storage."""
     out = out_dir or scratch_dir(spark, "model_round_trip")
     split = split_table(spark, data_dir)
-    files.write_partitioned_parquet(split, f"{out}/split", ())
+    files.write_table(split, f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     fitted = fitted_models(split)
     save_models(fitted, f"{out}/models")
@@ -122,7 +122,7 @@ def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     of the test rows.
     """
     split, stored, out = prepare(spark, data_dir, out_dir, "classifier_job")
-    files.write_partitioned_parquet(model.loss_table(stored), f"{out}/loss", ())
+    files.write_table(model.loss_table(stored), f"{out}/loss")
     scored = model.score(_test_rows(split), stored)
     per_company = scored.groupBy("company").agg(
         F.count(F.lit(1)).alias("test_rows"),

@@ -86,10 +86,17 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str] = ("company",)) -> None:
     """Parquet partitioned by ``by``; only the partitions present in ``df`` are replaced."""
+    if not by:
+        raise ValueError("name the partition columns; use write_table for a new folder")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Parquet in a new folder; an existing folder is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
+
+
 def company_from_path(path_col: str = "_metadata.file_path") -> Column:
     """The company key taken from a file path (``.../company=<key>/file`` or ``.../<key>/file``)."""
     path = F.col(path_col)
