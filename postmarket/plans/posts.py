@@ -100,3 +100,16 @@ SELECT post_day, {q.week_expr('post_day')} AS week,
        strftime({q.week_expr('post_day')}, '%Y-%m-%d') || '/' ||
          strftime(CAST({q.week_expr('post_day')} + INTERVAL 6 DAY AS DATE), '%Y-%m-%d') AS week_label
 FROM days WHERE post_day IS NOT NULL"""
+
+_TS = '"timestamp"'
+POST_DATE_VARIANTS_SQL = f"""
+SELECT id, company, {_TS},
+       CASE WHEN regexp_full_match({_TS}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}Z')
+            THEN CAST(try_strptime({_TS}, '%Y-%m-%dT%H:%M:%S.%gZ') AS DATE) END AS day_iso,
+       {q.day_expr(_TS)} AS day_prefix,
+       CASE WHEN regexp_full_match(substr({_TS}, 1, 19), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN CAST(try_strptime(substr({_TS}, 1, 19), '%Y-%m-%dT%H:%M:%S') AS DATE) END AS day_epoch,
+       CASE WHEN regexp_matches({_TS}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}.*(Z|\\+00:00)$')
+            THEN CAST((try_cast(regexp_replace({_TS}, '(Z|\\+00:00)$', '') AS TIMESTAMP) AT TIME ZONE 'UTC')
+                      AT TIME ZONE 'America/New_York' AS DATE) END AS day_zoned
+FROM (SELECT DISTINCT id, company, {_TS} FROM instagram_posts)"""

@@ -22,6 +22,7 @@ CASES = [
     (posts.posts_newest_first, posts.POSTS_NEWEST_FIRST_SQL),
     (posts.post_sequence, posts.POST_SEQUENCE_SQL),
     (posts.post_week_keys, posts.POST_WEEK_KEYS_SQL),
+    (posts.post_date_variants, posts.POST_DATE_VARIANTS_SQL),
     (seasonal.seasonal_engagement, seasonal.SEASONAL_ENGAGEMENT_SQL),
     (seasonal.year_week_engagement, seasonal.YEAR_WEEK_ENGAGEMENT_SQL),
     (seasonal.seasonal_stock_profile, seasonal.SEASONAL_STOCK_PROFILE_SQL),
