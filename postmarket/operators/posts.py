@@ -30,15 +30,17 @@ def valid_posts(posts: DataFrame, platform: Platform, columns: Sequence[str] | N
 
     Copies of a post id are identical rows, so dropping unusable days before
     the repeat removal changes nothing in the result and keeps the filter
-    beside the scan. ``columns`` narrows the rows before the id shuffle.
+    beside the scan, and removing repeats is a ``distinct`` over the narrowed
+    columns (the id among them): a hash aggregate that combines copies on the
+    map side, where a keep-first on the id alone would sort the posts twice.
+    ``columns`` narrows the rows before the shuffle.
     """
     keep = list(dict.fromkeys(["company", platform.id_col, platform.time_col,
                                *(columns if columns is not None else posts.columns)]))
     dated = (posts.select(*keep)
              .withColumn("post_day", dates.post_day(platform.time_col))
              .filter(F.col("post_day").isNotNull()))
-    return (dated.dropDuplicates([platform.id_col])
-            .withColumn("week", dates.week_start("post_day")))
+    return dated.distinct().withColumn("week", dates.week_start("post_day"))
 
 
 def _metric(src: str, policy: str) -> Column:

@@ -47,7 +47,7 @@ def post_date_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's day under the four date rules in use, to expose disagreements."""
     raw = tables.instagram_posts(spark, data_dir).select("id", "company", "timestamp")
     ts = F.col("timestamp")
-    return raw.dropDuplicates(["id"]).select(
+    return raw.distinct().select(
         "id", "company", "timestamp",
         dates.post_day_iso(ts).alias("day_iso"),
         dates.post_day(ts).alias("day_prefix"),

@@ -59,7 +59,7 @@ def bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of Instagram likes per company."""
     raw = _raw(spark, data_dir, INSTAGRAM).select("company", "id", "likesCount")
-    return quality.like_quantiles(raw.dropDuplicates(["id"]))
+    return quality.like_quantiles(raw.distinct())
 
 
 def _outcome_sql(table: str, id_col: str, time_col: str, metrics: list[str], name: str) -> str:
