@@ -33,12 +33,12 @@ def valid_posts(posts: DataFrame, platform: Platform, columns: Sequence[str] | N
     beside the scan, and removing repeats is a ``distinct`` over the narrowed
     columns (the id among them): a hash aggregate that combines copies on the
     map side, where a keep-first on the id alone would sort the posts twice.
-    ``columns`` narrows the rows before the shuffle.
+    ``columns`` narrows the rows before the shuffle (the time text is kept
+    only when listed).
     """
-    keep = list(dict.fromkeys(["company", platform.id_col, platform.time_col,
+    keep = list(dict.fromkeys(["company", platform.id_col,
                                *(columns if columns is not None else posts.columns)]))
-    dated = (posts.select(*keep)
-             .withColumn("post_day", dates.post_day(platform.time_col))
+    dated = (posts.select(*keep, dates.post_day(platform.time_col).alias("post_day"))
              .filter(F.col("post_day").isNotNull()))
     return dated.distinct().withColumn("week", dates.week_start("post_day"))
 

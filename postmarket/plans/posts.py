@@ -39,7 +39,8 @@ def posts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts numbered 1, 2, ... within their company-week by day, time text, then id."""
-    valid = posts.valid_posts(tables.instagram_posts(spark, data_dir), INSTAGRAM, [])
+    valid = posts.valid_posts(tables.instagram_posts(spark, data_dir), INSTAGRAM,
+                              [INSTAGRAM.time_col])
     return posts.post_sequence(valid, INSTAGRAM, f"{scratch_dir(spark, 'post_sequence')}/positioned")
 
 

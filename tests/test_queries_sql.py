@@ -59,7 +59,7 @@ def test_post_sequence_independent_of_partition_count(spark, odd_dir):
     from postmarket.session import scratch_dir
     from postmarket.sources import tables
 
-    valid = post_ops.valid_posts(tables.instagram_posts(spark, odd_dir), INSTAGRAM, [])
+    valid = post_ops.valid_posts(tables.instagram_posts(spark, odd_dir), INSTAGRAM, ["timestamp"])
     many = post_ops.post_sequence(valid, INSTAGRAM, scratch_dir(spark, "seq_a"), num_partitions=13)
     one = post_ops.post_sequence(valid, INSTAGRAM, scratch_dir(spark, "seq_b"), num_partitions=1)
     assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0
