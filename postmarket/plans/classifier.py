@@ -135,6 +135,33 @@ def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                     measures.floor_percent(top, "test_rows").alias("majority_rate")))
 
 
+def label_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out accuracy per company for each weekly label, beside its majority-class rate.
+
+    One network per company and label is fitted on the shared split; the
+    models of both labels are stored under ``<out>/models/label_name=<label>``.
+    """
+    out = out_dir or scratch_dir(spark, "label_accuracy")
+    files.write_table(split_table(spark, data_dir), f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
+    results = []
+    for label in model.LABELS:
+        path = f"{out}/models/label_name={label}"
+        save_models(fitted_models(split, label), path)
+        test = split.filter(F.col("split") == "test").withColumn("label", F.col(label).cast("int"))
+        scored = model.score(test, load_models(spark, path))
+        per_company = scored.groupBy("company").agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.count_if(F.col("prediction") == F.col("label")).cast("long").alias("correct"),
+            F.count_if(F.col("label") == 1).cast("long").alias("_pos"))
+        top = F.greatest("_pos", F.col("test_rows") - F.col("_pos"))
+        results.append(per_company.select(
+            "company", F.lit(label).alias("label_name"), "test_rows", "correct",
+            measures.floor_percent("correct", "test_rows").alias("accuracy"),
+            measures.floor_percent(top, "test_rows").alias("majority_rate")))
+    return results[0].unionByName(results[1])
+
+
 TRAIN_TEST_SPLIT_SQL_TEMPLATE = """
 WITH f AS ({features}),
 r AS (SELECT company, week,

@@ -72,3 +72,15 @@ def test_network_learns_a_separable_set(spark):
     scored = model.score(df.withColumn("label", F.col("highChange")), models)
     acc = model.accuracy_table(scored).first()
     assert acc.accuracy >= 95
+
+
+def test_label_accuracy_covers_both_labels(spark, tiny_dir):
+    rows = classifier.label_accuracy(spark, tiny_dir).collect()
+    split = classifier.train_test_split(spark, tiny_dir)
+    tests = {r.company: r["count"] for r in split.filter(F.col("split") == "test")
+             .groupBy("company").count().collect()}
+    assert {(r.company, r.label_name) for r in rows} == {
+        (c, lbl) for c in tests for lbl in ("highChange", "aboveAvgVol")}
+    for r in rows:
+        assert r.test_rows == tests[r.company]
+        assert r.accuracy == (100 * r.correct) // r.test_rows
