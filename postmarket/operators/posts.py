@@ -91,10 +91,15 @@ def with_week_number(valid: DataFrame) -> DataFrame:
     return valid.withColumn("week_of_year", dates.iso_week("post_day"))
 
 
-def with_iso_year_week(valid: DataFrame) -> DataFrame:
-    """Add ``iso_year`` and ``iso_week`` (ISO week-numbering year and week)."""
-    return (valid.withColumn("iso_year", dates.iso_year("post_day"))
-            .withColumn("iso_week", dates.iso_week("post_day")))
+def with_iso_year_week(valid: DataFrame, day: str = "post_day", year_rule: str = "iso") -> DataFrame:
+    """Add ``iso_year`` and ``iso_week``: the ISO week and its week-numbering year.
+
+    ``year_rule="calendar"`` pairs the ISO week with the calendar year instead,
+    as older weekly files did; then 2023-01-01 (ISO week 52) shares its key
+    with late December 2023.
+    """
+    year = dates.calendar_year(day) if year_rule == "calendar" else dates.iso_year(day)
+    return valid.withColumn("iso_year", year).withColumn("iso_week", dates.iso_week(day))
 
 
 def post_sequence(valid: DataFrame, platform: Platform, work_dir: str,

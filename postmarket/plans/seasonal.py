@@ -53,12 +53,12 @@ def seasonal_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def year_week_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_week_engagement(spark: SparkSession, data_dir: str, year_rule: str = "iso") -> DataFrame:
     """Per company, platform, ISO year and ISO week: posts, like and comment sums and means."""
     parts = []
     for platform in (INSTAGRAM, TWITTER):
         a, b = YEAR_WEEK_METRICS[platform.name]
-        valid = posts.with_iso_year_week(_valid(spark, data_dir, platform, (a, b)))
+        valid = posts.with_iso_year_week(_valid(spark, data_dir, platform, (a, b)), year_rule=year_rule)
         rolled = valid.groupBy("company", "iso_year", "iso_week").agg(
             F.count(F.lit(1)).alias("posts"),
             F.coalesce(F.sum(a), F.lit(0).cast("long")).cast("long").alias("likes_sum"),
@@ -105,15 +105,17 @@ def seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
                       "aboveAvgVol")
 
 
-def year_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_week_features(spark: SparkSession, data_dir: str, year_rule: str = "iso") -> DataFrame:
     """Engagement per ISO year and week joined to the week's close range and signed rise flag."""
     keys = ["company", "iso_year", "iso_week"]
     ig = posts.weekly_rollup(posts.with_iso_year_week(
-        _valid(spark, data_dir, INSTAGRAM, INSTAGRAM.count_cols)), INSTAGRAM, "skip", keys)
+        _valid(spark, data_dir, INSTAGRAM, INSTAGRAM.count_cols), year_rule=year_rule),
+        INSTAGRAM, "skip", keys)
     tw = posts.weekly_rollup(posts.with_iso_year_week(
-        _valid(spark, data_dir, TWITTER, TWITTER.count_cols)), TWITTER, "skip_null", keys)
+        _valid(spark, data_dir, TWITTER, TWITTER.count_cols), year_rule=year_rule),
+        TWITTER, "skip_null", keys)
     bars = market.distinct_bars(tables.stock_bars(spark, data_dir).select("company", "Date", "Close"))
-    bars = bars.withColumn("iso_year", dates.iso_year("Date")).withColumn("iso_week", dates.iso_week("Date"))
+    bars = posts.with_iso_year_week(bars, "Date", year_rule)
     rng = bars.groupBy(*keys).agg(
         F.min("Date").alias("startDate"), F.max("Date").alias("endDate"),
         F.min_by("Close", "Date").alias("startClose"), F.max_by("Close", "Date").alias("endClose"))

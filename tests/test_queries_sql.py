@@ -63,3 +63,20 @@ def test_post_sequence_independent_of_partition_count(spark, odd_dir):
     many = post_ops.post_sequence(valid, INSTAGRAM, scratch_dir(spark, "seq_a"), num_partitions=13)
     one = post_ops.post_sequence(valid, INSTAGRAM, scratch_dir(spark, "seq_b"), num_partitions=1)
     assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0
+
+
+def test_calendar_year_rule_merges_new_year_week(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from postmarket.operators import posts as post_ops
+
+    days = spark.createDataFrame([("2023-01-01",), ("2023-12-31",), ("2022-12-31",)], "d string") \
+        .select(F.to_date("d").alias("post_day"))
+    iso = {tuple(r) for r in post_ops.with_iso_year_week(days).select("iso_year", "iso_week").collect()}
+    cal = {tuple(r) for r in post_ops.with_iso_year_week(days, year_rule="calendar")
+           .select("iso_year", "iso_week").collect()}
+    assert iso == {(2022, 52), (2023, 52)}
+    assert cal == {(2023, 52), (2022, 52)} and len(cal) == 2
+    whole_iso = seasonal.year_week_engagement(spark, odd_dir)
+    whole_cal = seasonal.year_week_engagement(spark, odd_dir, year_rule="calendar")
+    assert whole_iso.agg(F.sum("posts")).first()[0] == whole_cal.agg(F.sum("posts")).first()[0]
