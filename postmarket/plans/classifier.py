@@ -104,7 +104,9 @@ def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     split = split_table(spark, data_dir)
     files.write_table(split, f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
-    fitted = fitted_models(split)
+    # The fitted models are kept in memory, so the original scores come from
+    # the very models that were saved, not from a second training run.
+    fitted = fitted_models(split).persist()
     save_models(fitted, f"{out}/models")
     test = _test_rows(split)
     original = model.score(test, fitted).select("company", "week", "prediction")
