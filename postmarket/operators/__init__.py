@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks shared by the queries and jobs."""

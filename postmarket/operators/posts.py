@@ -20,11 +20,6 @@ from postmarket.schemas import Platform
 WEEK_KEY = ("company", "week")
 
 
-def with_post_day(posts: DataFrame, platform: Platform) -> DataFrame:
-    """Add ``post_day`` (UTC day of the first 10 characters, null when unusable)."""
-    return posts.withColumn("post_day", dates.post_day(platform.time_col))
-
-
 def valid_posts(posts: DataFrame, platform: Platform, columns: Sequence[str] | None = None) -> DataFrame:
     """Each post id once, with a usable post day, ``post_day`` and ``week``.
 
@@ -77,10 +72,6 @@ def weekly_rollup(valid: DataFrame, platform: Platform, policy: str = "skip",
     return valid.groupBy(*keys).agg(*rollup_aggs(platform, policy))
 
 
-def instagram_weekly(posts: DataFrame, platform: Platform) -> DataFrame:
-    return weekly_rollup(valid_posts(posts, platform, platform.count_cols), platform, "skip")
-
-
 def platform_weekly(posts: DataFrame, platform: Platform, policy: str) -> DataFrame:
     """Weekly sums and means of one platform's raw posts."""
     return weekly_rollup(valid_posts(posts, platform, platform.count_cols), platform, policy)
