@@ -129,24 +129,35 @@ def year_week_features(spark: SparkSession, data_dir: str, year_rule: str = "iso
 
 
 def platform_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company: weeks covered by each source and weeks reaching the 3- and 4-source tables."""
-    weeks = []
+    """Per company: weeks covered by each source and weeks reaching the 3- and 4-source tables.
+
+    Every company of any input gets a row (0 for absent sources). Counting
+    distinct weeks needs no repeat removal, so the posts go straight into a
+    partial (company, week) aggregate; rows without a usable day keep their
+    company with no week.
+    """
+    parts = []
     for platform, flag in ((INSTAGRAM, "ig"), (TWITTER, "tw"), (TIKTOK, "tt")):
-        weeks.append(_valid(spark, data_dir, platform, ()).select(
-            "company", "week", F.lit(flag).alias("src")))
+        raw = tables.platform_posts(spark, data_dir, platform)
+        week = dates.week_start(dates.post_day(platform.time_col))
+        parts.append(raw.select("company", week.alias("week"), F.lit(flag).alias("src")))
     bars = market.labelled_bars(tables.stock_bars(spark, data_dir),
                                 tables.companies(spark, data_dir), True, ())
-    weeks.append(bars.select("company", "week", F.lit("bar").alias("src")))
-    per_week = (reduce(DataFrame.unionByName, weeks).groupBy("company", "week")
+    parts.append(bars.select("company", "week", F.lit("bar").alias("src")))
+    parts.append(tables.companies(spark, data_dir).select(
+        "company", F.lit(None).cast("date").alias("week"), F.lit("listed").alias("src")))
+    per_week = (reduce(DataFrame.unionByName, parts).groupBy("company", "week")
                 .agg(*[F.max(F.col("src") == s).alias(s) for s in ("ig", "tw", "tt", "bar")]))
-    j3 = F.col("ig") & F.col("tw") & F.col("bar")
+    dated = F.col("week").isNotNull()
+    ig, tw, tt, bar = (F.col(c) & dated for c in ("ig", "tw", "tt", "bar"))
+    j3 = ig & tw & bar
     return per_week.groupBy("company").agg(
-        F.count_if("ig").cast("long").alias("insta_weeks"),
-        F.count_if("tw").cast("long").alias("twitter_weeks"),
-        F.count_if("tt").cast("long").alias("tiktok_weeks"),
-        F.count_if("bar").cast("long").alias("bar_weeks"),
+        F.count_if(ig).cast("long").alias("insta_weeks"),
+        F.count_if(tw).cast("long").alias("twitter_weeks"),
+        F.count_if(tt).cast("long").alias("tiktok_weeks"),
+        F.count_if(bar).cast("long").alias("bar_weeks"),
         F.count_if(j3).cast("long").alias("j3_weeks"),
-        F.count_if(j3 & F.col("tt")).cast("long").alias("j4_weeks"))
+        F.count_if(j3 & tt).cast("long").alias("j4_weeks"))
 
 
 def _pair_sql(src: str, a: str, b: str, keys: str, names=("sum_a", "sum_b", "avg_a", "avg_b")) -> str:
@@ -241,15 +252,18 @@ SELECT company, iso_year, iso_week, instaLikeCountSum, instaCommentCountSum, ins
        CASE WHEN (endClose - startClose) / nullif(startClose, 0) > 0.06 THEN 1 ELSE 0 END AS highChange
 FROM i JOIN t USING (company, iso_year, iso_week) JOIN b USING (company, iso_year, iso_week)"""
 
-PLATFORM_COVERAGE_SQL = f"""WITH {q.IG_VALID}, {q.TW_VALID}, {q.TT_VALID}, {q.BARS_DROPPED},
+PLATFORM_COVERAGE_SQL = f"""WITH {q.BARS_DROPPED},
 w AS (
-  SELECT company, week, 'ig' AS src FROM ig
-  UNION ALL SELECT company, week, 'tw' FROM tw
-  UNION ALL SELECT company, week, 'tt' FROM tt
+  SELECT company, {q.week_expr(q.day_expr('"timestamp"'))} AS week, 'ig' AS src FROM instagram_posts
+  UNION ALL SELECT company, {q.week_expr(q.day_expr('created_at'))}, 'tw' FROM tweets
+  UNION ALL SELECT company, {q.week_expr(q.day_expr('createTimeISO'))}, 'tt' FROM tiktok_posts
   UNION ALL SELECT company, week, 'bar' FROM bars_kept
+  UNION ALL SELECT company, NULL, 'listed' FROM companies
 ),
-pw AS (SELECT company, week, bool_or(src = 'ig') AS ig, bool_or(src = 'tw') AS tw,
-              bool_or(src = 'tt') AS tt, bool_or(src = 'bar') AS bar
+pw AS (SELECT company, week, bool_or(src = 'ig') AND week IS NOT NULL AS ig,
+              bool_or(src = 'tw') AND week IS NOT NULL AS tw,
+              bool_or(src = 'tt') AND week IS NOT NULL AS tt,
+              bool_or(src = 'bar') AND week IS NOT NULL AS bar
        FROM w GROUP BY company, week)
 SELECT company, count(*) FILTER (WHERE ig) AS insta_weeks, count(*) FILTER (WHERE tw) AS twitter_weeks,
        count(*) FILTER (WHERE tt) AS tiktok_weeks, count(*) FILTER (WHERE bar) AS bar_weeks,
