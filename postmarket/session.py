@@ -19,6 +19,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files of small materialised tables once unreferenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (repeat removal, weekly aggregates) lives in RocksDB on
+    # local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

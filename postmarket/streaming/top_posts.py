@@ -3,8 +3,9 @@
 The match of a post depends on its company's mean over every post seen so far,
 so a new post can withdraw earlier matches. Each micro-batch therefore:
 
-1. appends its new posts (each id once, usable day) to a post store, one
-   folder per batch id, so a retried batch rewrites the same folder;
+1. appends its new posts (each id once, usable day) to a post store
+   partitioned by company and batch id, so a retried batch rewrites the same
+   folders and the recompute below reads only the touched companies;
 2. recomputes the matches of the companies that batch touched, from the whole
    store, and replaces only those companies' partitions of the match table.
 
@@ -45,7 +46,7 @@ def start_top_post_matches(stream: DataFrame, bars: DataFrame, store_path: str,
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         files.write_partitioned_parquet(
             batch.select(*STORE_COLUMNS).withColumn("batch_id", F.lit(batch_id)),
-            store_path, ("batch_id",))
+            store_path, ("company", "batch_id"))
         # The touched companies of one batch: a short list, taken to the driver.
         touched = [r.company for r in batch.select("company").distinct().collect()]
         if not touched:
