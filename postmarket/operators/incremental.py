@@ -1,8 +1,8 @@
 """Incremental upkeep of stored weekly Instagram rollups.
 
 A store keeps, per (company, week), the sums and the numbers of non-null
-values behind each mean, plus the ids of every post already counted. Both are
-Parquet tables partitioned by ``week``. Merging a new batch of collected posts:
+values behind each mean (a Parquet table partitioned by ``week``), plus the ids
+of every post already counted (an appended Parquet table). Merging a new batch of collected posts:
 
 1. keep each batch post once, with a usable day;
 2. drop ids the store has already counted (anti-join on the id);
@@ -58,8 +58,8 @@ def create_store(raw: DataFrame, store: str) -> None:
     """Write a new store from raw Instagram posts."""
     valid = _valid(raw)
     files.write_partitioned_parquet(weekly_state(valid).select(*STATE_COLUMNS),
-                                    f"{store}/state", ("week",))
-    files.write_partitioned_parquet(valid.select("company", "id", "week"), f"{store}/ids", ("week",))
+                                    f"{store}/state", ("week",), spread_by=("company",))
+    valid.select("company", "id", "week").write.parquet(f"{store}/ids")
 
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:
@@ -86,11 +86,11 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, store: str) -> int:
                         .cast("long").alias(c)
                         for c in ("like_sum", "comment_sum", "like_n", "comment_n")]))
     staging = scratch_dir(spark, "weekly_upsert_staging")
-    files.write_partitioned_parquet(merged.select(*STATE_COLUMNS), f"{staging}/state", ("week",))
-    files.write_partitioned_parquet(new.select("company", "id", "week"), f"{staging}/ids", ("week",))
+    files.write_table(merged.select(*STATE_COLUMNS), f"{staging}/state")
+    files.write_table(new.select("company", "id", "week"), f"{staging}/ids")
 
     staged = spark.read.parquet(f"{staging}/state").select(*STATE_COLUMNS)
-    files.write_partitioned_parquet(staged, f"{store}/state", ("week",))
+    files.write_partitioned_parquet(staged, f"{store}/state", ("week",), spread_by=("company",))
     (spark.read.parquet(f"{staging}/ids").select("company", "id", "week")
-     .write.mode("append").partitionBy("week").parquet(f"{store}/ids"))
+     .write.mode("append").parquet(f"{store}/ids"))
     return staged.select("week").distinct().count()

@@ -46,7 +46,7 @@ def fitted_models(split: DataFrame, label: str = "highChange", **params) -> Data
 def save_models(models: DataFrame, path: str) -> None:
     """Store fitted models (one row per company); only the companies present are replaced."""
     files.write_partitioned_parquet(models.withColumn("model_company", F.col("company")), path,
-                                    ("model_company",))
+                                    ("model_company",), spread_by=())
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:

@@ -32,7 +32,8 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count rows per outcome and write the unusable-time rows to a quarantine table."""
     out_dir = out_dir or scratch_dir(spark, "post_validation")
-    files.write_partitioned_parquet(quarantine(spark, data_dir), f"{out_dir}/quarantine", ("platform",))
+    files.write_partitioned_parquet(quarantine(spark, data_dir), f"{out_dir}/quarantine", ("platform",),
+                                    spread_by=("company", "id"))
     return validation_counts(spark, data_dir)
 
 

@@ -24,7 +24,7 @@ def upsert_instagram_weekly(spark: SparkSession, raw_batch: DataFrame, store: st
 
 def write_weekly_features(df: DataFrame, path: str) -> None:
     """Store a weekly feature table partitioned by company (only its companies replaced)."""
-    files.write_partitioned_parquet(df, path, ("company",))
+    files.write_partitioned_parquet(df, path, ("company",), spread_by=("week",))
 
 
 def read_weekly_features(spark: SparkSession, path: str) -> DataFrame:

@@ -65,13 +65,18 @@ def write_company_csv(df: DataFrame, path: str, order: Sequence[str] = ("week",)
      .option("header", True).partitionBy("company").csv(path))
 
 
-def write_json_lines(df: DataFrame, path: str, by: str = "company") -> None:
+def write_json_lines(df: DataFrame, path: str, by: str = "company",
+                     spread_by: Sequence[str] = ()) -> None:
     """One JSON object per row, keys in column order and nulls written out.
 
     Rows go to ``<by>=<key>/`` folders; only the keys present are replaced.
     The JSON text still carries every column, the partition key included.
+    Rows are range-partitioned on ``by`` and ``spread_by`` first, so each task
+    writes few folders and a large folder is split across tasks.
     """
-    (df.select(df[by].alias("_partition_key"), records.to_record(df.columns).alias("value"))
+    ordered = df.repartitionByRange(by, *spread_by)
+    (ordered.select(ordered[by].alias("_partition_key"),
+                    records.to_record(df.columns).alias("value"))
      .withColumnRenamed("_partition_key", by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).text(path))
@@ -84,11 +89,27 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     return lines.select(parsed.alias("r"), lines["value"].alias("record")).select("r.*", "record")
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str] = ("company",)) -> None:
-    """Parquet partitioned by ``by``; only the partitions present in ``df`` are replaced."""
+def clustered(df: DataFrame, by: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """Rows range-partitioned on the folder keys, so each task writes few folders.
+
+    Without it every task writes a file into every folder it holds rows for
+    (tasks x folders small files). ``spread_by`` adds a finer key so a large
+    folder (a hot company) is still split across tasks.
+    """
+    return df.repartitionByRange(*by, *spread_by)
+
+
+def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str] = ("company",),
+                              spread_by: Sequence[str] | None = None) -> None:
+    """Parquet partitioned by ``by``; only the partitions present in ``df`` are replaced.
+
+    With ``spread_by`` the rows are first clustered on the folder keys (see
+    ``clustered``).
+    """
     if not by:
         raise ValueError("name the partition columns; use write_table for a new folder")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = clustered(df, by, spread_by) if spread_by is not None else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 

@@ -62,19 +62,43 @@ def weekly_engagement(stream: DataFrame, repeat_window: str = "1 day") -> DataFr
         "instaLikeCountAvg", "instaCommentCountAvg")
 
 
+def start_with_state_partitions(writer, spark: SparkSession,
+                                state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose state is split into ``state_partitions`` parts.
+
+    The number of state partitions is fixed when a query first starts (it is
+    the session's shuffle partition count then) and kept in the checkpoint. A
+    running query works on its own copy of the session settings, so the
+    setting is restored right after the start.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_weekly_engagement(stream: DataFrame, log_path: str, checkpoint: str,
-                            available_now: bool = False,
-                            repeat_window: str = "1 day") -> StreamingQuery:
-    """Start the rollup; every batch's changed weeks go to ``log_path/batch_id=<n>``."""
+                            available_now: bool = False, repeat_window: str = "1 day",
+                            state_partitions: int | None = None) -> StreamingQuery:
+    """Start the rollup; every batch's changed weeks go to ``log_path/batch_id=<n>``.
+
+    ``state_partitions`` sizes the state for a new checkpoint (default: the
+    session's shuffle partitions); size it to the state, not to one batch.
+    """
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         files.write_partitioned_parquet(batch.withColumn("batch_id", F.lit(batch_id)),
-                                        log_path, ("batch_id",))
+                                        log_path, ("batch_id",), spread_by=("company", "week"))
 
     writer = (weekly_engagement(stream, repeat_window).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(log_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_state_partitions(writer, stream.sparkSession, state_partitions)
 
 
 def current_weekly_engagement(spark: SparkSession, log_path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postmarket.operators import daily
 from postmarket.sources import files
-from postmarket.streaming.engagement import distinct_valid_posts
+from postmarket.streaming.engagement import distinct_valid_posts, start_with_state_partitions
 
 STORE_COLUMNS = ["company", "id", "ownerUsername", "timestamp", "likesCount", "commentsCount"]
 
@@ -38,7 +38,8 @@ def matches_from_store(posts: DataFrame, bars: DataFrame) -> DataFrame:
 
 def start_top_post_matches(stream: DataFrame, bars: DataFrame, store_path: str, matches_path: str,
                            checkpoint: str, available_now: bool = False,
-                           repeat_window: str = "1 day") -> StreamingQuery:
+                           repeat_window: str = "1 day",
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Start the stream that keeps the match table of touched companies current."""
     spark = bars.sparkSession
     valid = distinct_valid_posts(stream.select(*STORE_COLUMNS, "scraped_at"), repeat_window)
@@ -46,7 +47,7 @@ def start_top_post_matches(stream: DataFrame, bars: DataFrame, store_path: str,
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         files.write_partitioned_parquet(
             batch.select(*STORE_COLUMNS).withColumn("batch_id", F.lit(batch_id)),
-            store_path, ("company", "batch_id"))
+            store_path, ("company", "batch_id"), spread_by=("id",))
         # The touched companies of one batch: a short list, taken to the driver.
         touched = [r.company for r in batch.select("company").distinct().collect()]
         if not touched:
@@ -54,12 +55,12 @@ def start_top_post_matches(stream: DataFrame, bars: DataFrame, store_path: str,
         posts = _store(spark, store_path).filter(F.col("company").isin(touched))
         company_bars = bars.filter(F.col("company").isin(touched))
         files.write_partitioned_parquet(matches_from_store(posts, company_bars), matches_path,
-                                        ("company",))
+                                        ("company",), spread_by=("id",))
 
     writer = (valid.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(apply_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def current_matches(spark: SparkSession, matches_path: str) -> DataFrame:
