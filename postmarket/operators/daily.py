@@ -29,6 +29,15 @@ def valid_instagram(raw: DataFrame) -> DataFrame:
     return posts.valid_posts(raw, INSTAGRAM, POST_COLS)
 
 
+def company_means(raw: DataFrame) -> DataFrame:
+    """Per-company means from raw posts, over a narrow repeat removal.
+
+    Only the id, company and the two counts take part in the repeat removal
+    behind the means, so that shuffle carries none of the post texts.
+    """
+    return engagement_means(posts.valid_posts(raw, INSTAGRAM, ["likesCount", "commentsCount"]))
+
+
 def engagement_means(valid: DataFrame) -> DataFrame:
     """Per company: number of valid posts and mean likes and comments (nulls skipped)."""
     return valid.groupBy("company").agg(
@@ -91,11 +100,15 @@ def post_market(deviated: DataFrame, moves: DataFrame) -> DataFrame:
                          "Date", "Volume", "Change_Price", "Change_Volume")
 
 
+def deviated_posts(raw_posts: DataFrame) -> DataFrame:
+    """Valid posts with their company means and percent deviations."""
+    return with_deviation(valid_instagram(raw_posts), company_means(raw_posts))
+
+
 def daily_post_market(raw_posts: DataFrame, raw_bars: DataFrame) -> DataFrame:
-    return post_market(with_deviation(valid_instagram(raw_posts)), bar_moves(raw_bars))
+    return post_market(deviated_posts(raw_posts), bar_moves(raw_bars))
 
 
 def daily_top_post_market(raw_posts: DataFrame, raw_bars: DataFrame) -> DataFrame:
     """Only above-average posts; means are taken before the filter and the join."""
-    return post_market(above_average(with_deviation(valid_instagram(raw_posts))),
-                       bar_moves(raw_bars))
+    return post_market(above_average(deviated_posts(raw_posts)), bar_moves(raw_bars))

@@ -14,13 +14,12 @@ from postmarket.sources import tables
 
 
 def _deviated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.with_deviation(daily.valid_instagram(tables.instagram_posts(spark, data_dir)))
+    return daily.deviated_posts(tables.instagram_posts(spark, data_dir))
 
 
 def engagement_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company: valid posts and mean likes and comments over all of them."""
-    valid = daily.valid_instagram(tables.instagram_posts(spark, data_dir))
-    return daily.engagement_means(valid)
+    return daily.company_means(tables.instagram_posts(spark, data_dir))
 
 
 def engagement_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
