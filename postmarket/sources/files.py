@@ -35,12 +35,24 @@ def select_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Pick the declared columns by name (extra columns ignored) and cast them.
 
     A missing declared column raises. Casting after a by-name pick avoids the
-    positional binding a partial schema would get from the CSV reader.
+    positional binding a partial schema would get from the CSV reader. Whole
+    numbers written with a zero fraction (``19345.0``) are read as integers;
+    other values that do not fit the declared type become null.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"missing columns: {missing}")
-    return df.select(*[df[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def typed(field: T.StructField) -> Column:
+        c = df[field.name]
+        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+            text = F.trim(c.cast("string"))
+            whole = F.regexp_replace(text, r"\.0*$", "")
+            return (F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), whole.try_cast(field.dataType))
+                    .alias(field.name))
+        return c.try_cast(field.dataType).alias(field.name)
+
+    return df.select(*[typed(f) for f in schema.fields])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -27,7 +27,9 @@ def test_company_csv_scan_handles_bom_crlf_quotes_and_nulls(spark):
         "acme": ['\ufeffcreated_at,view_count,reply_count,retweet_count,favorite_count,quote_count,'
                  'tweet_id,full_text,extra',
                  '2023-01-02T10:00:00.000Z,"100",1,2,3,0,11,"hello, ""world""",x',
-                 '2023-01-03T10:00:00.000Z,,1,2,3,0,12,"two\r\nlines",y'],
+                 '2023-01-03T10:00:00.000Z,,1,2,3,0,12,"two\r\nlines",y',
+                 '2023-01-04T10:00:00.000Z,"19345.0",1,2,3,0,13,"x",z',
+                 '2023-01-05T10:00:00.000Z,"1.2K",1,2,3,0,14,"x",z'],
         "globex": ['tweet_id,view_count,reply_count,retweet_count,favorite_count,quote_count,created_at,'
                    'full_text',
                    '21,"5",0,0,1,0,2023-02-01T00:00:00.000Z,plain'],
@@ -40,7 +42,8 @@ def test_company_csv_scan_handles_bom_crlf_quotes_and_nulls(spark):
         spark, [os.path.join(root, "acme", "*.csv"), os.path.join(root, "globex", "*.csv")],
         T_TWEETS, multiline=True)
     got = {r.tweet_id: r for r in df.collect()}
-    assert set(got) == {11, 12, 21}
+    assert set(got) == {11, 12, 13, 14, 21}
+    assert got[13].view_count == 19345 and got[14].view_count is None
     assert got[11].company == "acme" and got[11].view_count == 100
     assert got[11].full_text == 'hello, "world"'
     assert got[12].view_count is None and got[12].full_text.replace("\r", "") == "two\nlines"
