@@ -31,14 +31,17 @@ def weekly_bars(bars: DataFrame, columns: tuple[str, ...] = ("Open", "Close", "V
             .dropDuplicates(["company", "week", "Date"]))
 
 
-def drop_first_bar(bars: DataFrame, companies: DataFrame) -> DataFrame:
+def drop_first_bar(bars: DataFrame, companies: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Remove the earliest bar of every company flagged ``drop_first_bar``.
 
     The flagged list and the per-company first dates hold one row per company,
     so both are broadcast after a size check; the bars keep their partitioning.
+    ``source`` (the raw bars, repeats included) gives the first dates by a
+    partial aggregate straight from the scan, without the bars' own shuffle.
     """
     flagged = companies.filter(F.col("drop_first_bar")).select("company").distinct()
-    firsts = (joins.join_small(bars.select("company", "Date"), flagged, "company", "left_semi")
+    dates_of = (source if source is not None else bars).select("company", "Date")
+    firsts = (joins.join_small(dates_of, flagged, "company", "left_semi")
               .groupBy("company").agg(F.min("Date").alias("Date")))
     return joins.join_small(bars, firsts, ["company", "Date"], "left_anti")
 
@@ -48,7 +51,7 @@ def labelled_bars(bars: DataFrame, companies: DataFrame | None, drop_first: bool
     """Distinct bars with ``week``; flagged companies lose their first bar when asked."""
     wb = weekly_bars(bars, columns)
     if drop_first and companies is not None:
-        wb = drop_first_bar(wb, companies)
+        wb = drop_first_bar(wb, companies, source=bars)
     return wb
 
 
