@@ -8,6 +8,9 @@ so a new post can withdraw earlier matches. Each micro-batch therefore:
    folders and the recompute below reads only the touched companies;
 2. recomputes the matches of the companies that batch touched, from the whole
    store, and replaces only those companies' partitions of the match table.
+   Each touched company also writes one marker row (no post id), so its
+   partition is replaced even when all of its matches were withdrawn; readers
+   skip the markers.
 
 The bars are a static table joined on (company, day). The query checkpoint
 lets a stopped stream resume without losing or repeating batches; reading the
@@ -54,7 +57,11 @@ def start_top_post_matches(stream: DataFrame, bars: DataFrame, store_path: str,
             return
         posts = _store(spark, store_path).filter(F.col("company").isin(touched))
         company_bars = bars.filter(F.col("company").isin(touched))
-        files.write_partitioned_parquet(matches_from_store(posts, company_bars), matches_path,
+        found = matches_from_store(posts, company_bars)
+        markers = spark.createDataFrame([(c,) for c in touched], "company string").select(
+            *[F.col("company") if c == "company" else F.lit(None).cast(found.schema[c].dataType).alias(c)
+              for c in found.columns])
+        files.write_partitioned_parquet(found.unionByName(markers), matches_path,
                                         ("company",), spread_by=("id",))
 
     writer = (valid.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
@@ -64,6 +71,6 @@ def start_top_post_matches(stream: DataFrame, bars: DataFrame, store_path: str,
 
 
 def current_matches(spark: SparkSession, matches_path: str) -> DataFrame:
-    """The match table as it stands, in the daily match columns."""
+    """The match table as it stands, in the daily match columns (markers skipped)."""
     df = spark.read.parquet(matches_path)
-    return df.select(*daily.DAILY_COLUMNS)
+    return df.filter(F.col("id").isNotNull()).select(*daily.DAILY_COLUMNS)

@@ -1,0 +1,79 @@
+"""Streaming rollup and matches: restart from the checkpoint, repeats, late posts."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
+from postmarket import schemas
+from postmarket.session import scratch_dir
+from postmarket.streaming import engagement, top_posts
+
+
+def _post(i, ts, likes, comments, scraped, company="acme"):
+    names = schemas.INSTAGRAM_POSTS.fieldNames()
+    values = dict(id=i, shortCode=f"s{i}", company=company, ownerUsername=company, timestamp=ts,
+                  likesCount=likes, commentsCount=comments, type="Image", hashtags=[],
+                  scraped_at=scraped)
+    return Row(**{n: values.get(n) for n in names})
+
+
+def _drop(spark, folder, rows):
+    spark.createDataFrame(rows, schemas.INSTAGRAM_POSTS).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_weekly_stream_resumes_and_counts_each_post_once(spark):
+    base = scratch_dir(spark, "stream_test").removeprefix("file:")
+    folder, log, ckpt = f"{base}/in", f"{base}/log", f"{base}/ckpt"
+    t = dt.datetime(2023, 3, 1, 12, 0)
+    # Made-up posts for the test; post 2 comes twice (identical copies).
+    _drop(spark, folder, [_post(1, "2023-02-27T10:00:00.000Z", 10, 1, t),
+                          _post(2, "2023-02-28T10:00:00.000Z", 30, None, t),
+                          _post(2, "2023-02-28T10:00:00.000Z", 30, None, t)])
+    _drop(spark, folder, [_post(3, "not a date", 99, 9, t + dt.timedelta(hours=1))])
+    q = engagement.start_weekly_engagement(engagement.read_post_stream(spark, folder), log, ckpt,
+                                           available_now=True, state_partitions=2)
+    q.awaitTermination()
+    first_batches = {r.batch_id for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
+
+    # After the stop: a late post for the old week, and a new week.
+    _drop(spark, folder, [_post(4, "2023-03-01T09:00:00.000Z", 20, 4, t + dt.timedelta(days=400)),
+                          _post(5, "2023-03-06T09:00:00.000Z", 5, 5, t + dt.timedelta(days=400))])
+    q = engagement.start_weekly_engagement(engagement.read_post_stream(spark, folder), log, ckpt,
+                                           available_now=True, state_partitions=2)
+    q.awaitTermination()
+    all_batches = {r.batch_id for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
+    assert min(all_batches - first_batches) > max(first_batches)
+
+    got = {r.week: r for r in engagement.current_weekly_engagement(spark, log).collect()}
+    old, new = got[dt.date(2023, 2, 27)], got[dt.date(2023, 3, 6)]
+    assert (old.instaLikeCountSum, old.instaCommentCountSum) == (60, 5)
+    assert old.instaLikeCountAvg == 20.0 and old.instaCommentCountAvg == 2.5
+    assert (new.instaLikeCountSum, new.instaLikeCountAvg) == (5, 5.0)
+    assert len(got) == 2
+
+
+def test_match_stream_withdraws_matches_when_means_move(spark):
+    base = scratch_dir(spark, "match_stream_test").removeprefix("file:")
+    folder, store, matches, ckpt = f"{base}/in", f"{base}/store", f"{base}/m", f"{base}/ckpt"
+    bars = spark.createDataFrame(
+        [Row(company="acme", Date=dt.date(2023, 2, 27), Open=10.0, High=10.0, Low=10.0,
+             Close=11.0, AdjClose=11.0, Volume=100)], schemas.STOCK_BARS)
+    t = dt.datetime(2023, 3, 1)
+    # Made-up posts for the test: post 1 is above the mean until post 3 arrives.
+    _drop(spark, folder, [_post(1, "2023-02-27T10:00:00.000Z", 50, 5, t),
+                          _post(2, "2023-02-28T10:00:00.000Z", 10, 1, t)])
+    q = top_posts.start_top_post_matches(engagement.read_post_stream(spark, folder), bars, store,
+                                         matches, ckpt, available_now=True, state_partitions=2)
+    q.awaitTermination()
+    assert [r.id for r in top_posts.current_matches(spark, matches).collect()] == [1]
+
+    _drop(spark, folder, [_post(3, "2023-03-01T10:00:00.000Z", 500, 50, t + dt.timedelta(hours=2))])
+    q = top_posts.start_top_post_matches(engagement.read_post_stream(spark, folder), bars, store,
+                                         matches, ckpt, available_now=True, state_partitions=2)
+    q.awaitTermination()
+    assert top_posts.current_matches(spark, matches).filter(F.col("company") == "acme").count() == 0
+    assert os.path.isdir(store)
