@@ -116,16 +116,35 @@ def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return original.join(reloaded, ["company", "week"])
 
 
+def check_copy_predicts_alike(original: DataFrame, copy: DataFrame) -> None:
+    """Raise when a stored-and-reloaded model predicts any row differently."""
+    keys = ["company", "week"]
+    differ = (original.select(*keys, F.col("prediction").alias("a"))
+              .join(copy.select(*keys, F.col("prediction").alias("b")), keys, "full")
+              .filter(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count())
+    if differ:
+        raise RuntimeError("the reloaded models predict differently from the fitted ones")
+
+
 def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train per company, store the models and loss history, score held-out weeks with the copy.
 
-    Writes ``<out>/split``, ``<out>/models`` and ``<out>/loss``. Returns per
-    company the split sizes, the held-out accuracy and the majority-class rate
-    of the test rows.
+    Writes ``<out>/split``, ``<out>/models`` and ``<out>/loss``, and checks that
+    the reloaded models predict every test week as the fitted ones did.
+    Returns per company the split sizes, the held-out accuracy and the
+    majority-class rate of the test rows.
     """
-    split, stored, out = prepare(spark, data_dir, out_dir, "classifier_job")
+    out = out_dir or scratch_dir(spark, "classifier_job")
+    files.write_table(split_table(spark, data_dir), f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
+    fitted = fitted_models(split).persist()
+    save_models(fitted, f"{out}/models")
+    stored = load_models(spark, f"{out}/models")
     files.write_table(model.loss_table(stored), f"{out}/loss")
-    scored = model.score(_test_rows(split), stored)
+    test = _test_rows(split)
+    scored = model.score(test, stored)
+    check_copy_predicts_alike(model.score(test, fitted), scored)
+    fitted.unpersist()
     per_company = scored.groupBy("company").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("prediction") == F.col("label")).cast("long").alias("correct"),
