@@ -116,21 +116,30 @@ def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return original.join(reloaded, ["company", "week"])
 
 
-def check_copy_predicts_alike(original: DataFrame, copy: DataFrame) -> None:
-    """Raise when a stored-and-reloaded model predicts any row differently."""
-    keys = ["company", "week"]
-    differ = (original.select(*keys, F.col("prediction").alias("a"))
-              .join(copy.select(*keys, F.col("prediction").alias("b")), keys, "full")
-              .filter(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count())
-    if differ:
-        raise RuntimeError("the reloaded models predict differently from the fitted ones")
+MODEL_PARAMS = ("mean", "scale", "w1", "b1", "w2", "b2")
+
+
+def check_copy_is_exact(fitted: DataFrame, copy: DataFrame) -> None:
+    """Raise unless every reloaded model carries exactly the fitted weights.
+
+    Scoring is a deterministic function of these arrays, so equal arrays give
+    the same prediction on every row.
+    """
+    a = fitted.select("company", *[F.col(c).alias(f"a_{c}") for c in MODEL_PARAMS])
+    b = copy.select("company", *[F.col(c).alias(f"b_{c}") for c in MODEL_PARAMS])
+    same = F.lit(True)
+    for c in MODEL_PARAMS:
+        same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
+    if a.join(b, "company", "full").filter(~same).limit(1).count():
+        raise RuntimeError("the reloaded models differ from the fitted ones")
 
 
 def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train per company, store the models and loss history, score held-out weeks with the copy.
 
     Writes ``<out>/split``, ``<out>/models`` and ``<out>/loss``, and checks that
-    the reloaded models predict every test week as the fitted ones did.
+    the reloaded models carry exactly the fitted weights, so they predict every
+    week as the fitted ones do (``model_round_trip`` shows the predictions).
     Returns per company the split sizes, the held-out accuracy and the
     majority-class rate of the test rows.
     """
@@ -141,10 +150,9 @@ def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     save_models(fitted, f"{out}/models")
     stored = load_models(spark, f"{out}/models")
     files.write_table(model.loss_table(stored), f"{out}/loss")
-    test = _test_rows(split)
-    scored = model.score(test, stored)
-    check_copy_predicts_alike(model.score(test, fitted), scored)
+    check_copy_is_exact(fitted, stored)
     fitted.unpersist()
+    scored = model.score(_test_rows(split), stored)
     per_company = scored.groupBy("company").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("prediction") == F.col("label")).cast("long").alias("correct"),

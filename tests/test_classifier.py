@@ -84,3 +84,19 @@ def test_label_accuracy_covers_both_labels(spark, tiny_dir):
     for r in rows:
         assert r.test_rows == tests[r.company]
         assert r.accuracy == (100 * r.correct) // r.test_rows
+
+
+def test_copy_check_rejects_changed_weights(spark):
+    schema = model.MODEL_SCHEMA
+    row = ("acme", 4, 25, 2, 10, [0.0] * 4, [1.0] * 4, [0.1] * 100, [0.0] * 25, [0.2] * 50,
+           [0.0, 0.0], [1.0])
+    fitted = spark.createDataFrame([row], schema)
+    classifier.check_copy_is_exact(fitted, spark.createDataFrame([row], schema))
+    changed = list(row)
+    changed[9] = [0.2] * 49 + [0.3]
+    try:
+        classifier.check_copy_is_exact(fitted, spark.createDataFrame([tuple(changed)], schema))
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("changed weights must be caught")
