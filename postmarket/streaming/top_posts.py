@@ -48,17 +48,20 @@ def start_top_post_matches(stream: DataFrame, bars: DataFrame, store_path: str,
     valid = distinct_valid_posts(stream.select(*STORE_COLUMNS, "scraped_at"), repeat_window)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         files.write_partitioned_parquet(
             batch.select(*STORE_COLUMNS).withColumn("batch_id", F.lit(batch_id)),
             store_path, ("company", "batch_id"), spread_by=("id",))
-        # The touched companies of one batch: a short list, taken to the driver.
-        touched = [r.company for r in batch.select("company").distinct().collect()]
-        if not touched:
-            return
-        posts = _store(spark, store_path).filter(F.col("company").isin(touched))
-        company_bars = bars.filter(F.col("company").isin(touched))
+        # The companies this batch touched, kept as a (small) table: the store
+        # and the bars are narrowed by semi-joins, so nothing goes through the
+        # Spark driver.
+        touched = (spark.read.parquet(store_path).filter(F.col("batch_id") == batch_id)
+                   .select("company").distinct())
+        posts = _store(spark, store_path).join(touched, "company", "left_semi")
+        company_bars = bars.join(touched, "company", "left_semi")
         found = matches_from_store(posts, company_bars)
-        markers = spark.createDataFrame([(c,) for c in touched], "company string").select(
+        markers = touched.select(
             *[F.col("company") if c == "company" else F.lit(None).cast(found.schema[c].dataType).alias(c)
               for c in found.columns])
         files.write_partitioned_parquet(found.unionByName(markers), matches_path,
