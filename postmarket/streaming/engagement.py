@@ -10,17 +10,20 @@ hundreds of days after it was made still updates its old week.
 Each micro-batch's changed weeks are written to a change log, one folder per
 batch id; rewriting a batch folder on retry is idempotent, and the query's
 checkpoint makes a restart resume where it stopped. The current rollup is the
-latest logged row per (company, week).
+latest logged row per (company, week), or, when asked, a compact table into
+which every batch merges its changed weeks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from postmarket.functions import dates
 from postmarket.schemas import INSTAGRAM_POSTS
+from postmarket.session import scratch_dir
 from postmarket.sources import files
 
 ROLLUP_COLUMNS = ["company", "week", "instaLikeCountSum", "instaCommentCountSum",
@@ -82,18 +85,50 @@ def start_with_state_partitions(writer, spark: SparkSession,
         spark.conf.set(key, previous)
 
 
+def merge_into_current(updates: DataFrame, current_path: str) -> None:
+    """Replace the updated (company, week) rows of a compact table partitioned by week.
+
+    Updates carry absolute totals, so applying the same batch twice gives the
+    same table. The merged weeks are staged in a new folder first, so the
+    rewrite never reads the partitions it replaces.
+    """
+    spark = updates.sparkSession
+    keys = ["company", "week"]
+    weeks = updates.select("week").distinct()
+    try:
+        stored = spark.read.parquet(current_path).select(*ROLLUP_COLUMNS)
+    except AnalysisException:
+        merged = updates
+    else:
+        kept = (stored.join(weeks, "week", "left_semi")
+                .join(updates.select(*keys), keys, "left_anti"))
+        merged = kept.unionByName(updates)
+    staging = scratch_dir(spark, "weekly_engagement_merge")
+    files.write_table(merged, staging)
+    files.write_partitioned_parquet(spark.read.parquet(staging).select(*ROLLUP_COLUMNS),
+                                    current_path, ("week",), spread_by=("company",))
+
+
 def start_weekly_engagement(stream: DataFrame, log_path: str, checkpoint: str,
                             available_now: bool = False, repeat_window: str = "1 day",
-                            state_partitions: int | None = None) -> StreamingQuery:
+                            state_partitions: int | None = None,
+                            current_path: str | None = None) -> StreamingQuery:
     """Start the rollup; every batch's changed weeks go to ``log_path/batch_id=<n>``.
 
-    ``state_partitions`` sizes the state for a new checkpoint (default: the
-    session's shuffle partitions); size it to the state, not to one batch.
+    With ``current_path`` the changed weeks are also merged into a compact
+    table of the current rollup, whose reading cost does not grow with the
+    number of batches. ``state_partitions`` sizes the state for a new
+    checkpoint (default: the session's shuffle partitions); size it to the
+    state, not to one batch.
     """
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         files.write_partitioned_parquet(batch.withColumn("batch_id", F.lit(batch_id)),
                                         log_path, ("batch_id",), spread_by=("company", "week"))
+        if current_path:
+            logged = (batch.sparkSession.read.parquet(log_path)
+                      .filter(F.col("batch_id") == batch_id).select(*ROLLUP_COLUMNS))
+            merge_into_current(logged, current_path)
 
     writer = (weekly_engagement(stream, repeat_window).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(log_batch))
@@ -101,6 +136,11 @@ def start_weekly_engagement(stream: DataFrame, log_path: str, checkpoint: str,
     return start_with_state_partitions(writer, stream.sparkSession, state_partitions)
 
 
+def read_current(spark: SparkSession, current_path: str) -> DataFrame:
+    """The compact current rollup kept with ``current_path``."""
+    return spark.read.parquet(current_path).select(*ROLLUP_COLUMNS)
+
+
 def current_weekly_engagement(spark: SparkSession, log_path: str) -> DataFrame:
     """The latest logged row of every (company, week)."""
     log = spark.read.parquet(log_path)

@@ -34,8 +34,10 @@ def test_weekly_stream_resumes_and_counts_each_post_once(spark):
                           _post(2, "2023-02-28T10:00:00.000Z", 30, None, t),
                           _post(2, "2023-02-28T10:00:00.000Z", 30, None, t)])
     _drop(spark, folder, [_post(3, "not a date", 99, 9, t + dt.timedelta(hours=1))])
+    current = f"{base}/current"
     q = engagement.start_weekly_engagement(engagement.read_post_stream(spark, folder), log, ckpt,
-                                           available_now=True, state_partitions=2)
+                                           available_now=True, state_partitions=2,
+                                           current_path=current)
     q.awaitTermination()
     first_batches = {r.batch_id for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
 
@@ -43,7 +45,8 @@ def test_weekly_stream_resumes_and_counts_each_post_once(spark):
     _drop(spark, folder, [_post(4, "2023-03-01T09:00:00.000Z", 20, 4, t + dt.timedelta(days=400)),
                           _post(5, "2023-03-06T09:00:00.000Z", 5, 5, t + dt.timedelta(days=400))])
     q = engagement.start_weekly_engagement(engagement.read_post_stream(spark, folder), log, ckpt,
-                                           available_now=True, state_partitions=2)
+                                           available_now=True, state_partitions=2,
+                                           current_path=current)
     q.awaitTermination()
     all_batches = {r.batch_id for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
     assert min(all_batches - first_batches) > max(first_batches)
@@ -54,6 +57,8 @@ def test_weekly_stream_resumes_and_counts_each_post_once(spark):
     assert old.instaLikeCountAvg == 20.0 and old.instaCommentCountAvg == 2.5
     assert (new.instaLikeCountSum, new.instaLikeCountAvg) == (5, 5.0)
     assert len(got) == 2
+    compact = {r.week: tuple(r) for r in engagement.read_current(spark, current).collect()}
+    assert compact == {w: tuple(r) for w, r in got.items()}
 
 
 def test_match_stream_withdraws_matches_when_means_move(spark):
