@@ -33,18 +33,23 @@ TABLE_QUERIES = {
     for module, names in (
         (weekly, ["instagram_weekly", "twitter_weekly", "twitter_weekly_skip_nulls", "tiktok_weekly",
                   "weekly_volume", "volume_label", "price_label", "price_label_summed",
-                  "stock_labels", "weekly_features", "weekly_features_all_platforms",
-                  "weekly_features_instagram"]),
+                  "stock_labels", "drop_first_bar", "distinct_weeks", "next_day_return",
+                  "week_to_date_bounds", "weekly_close_range", "weekly_features",
+                  "weekly_features_all_platforms", "weekly_features_instagram"]),
         (daily, ["engagement_means", "engagement_deviation", "above_average_posts",
                  "above_average_count", "bar_moves", "market_summary", "daily_post_market",
                  "daily_top_post_market"]),
         (seasonal, ["seasonal_engagement", "year_week_engagement", "seasonal_stock_profile",
                     "seasonal_volume_flag", "seasonal_features", "year_week_features",
                     "platform_coverage"]),
-        (quality, ["duplicate_posts", "late_post_audit", "bar_validation",
+        (quality, ["post_validation", "duplicate_posts", "late_post_audit", "bar_validation",
                    "engagement_quantiles_approx"]),
-        (posts, ["latest_post_date", "post_date_variants", "post_week_keys"]),
+        (posts, ["latest_post_date", "posts_oldest_first", "posts_newest_first", "post_sequence",
+                 "post_date_variants", "post_week_keys"]),
         (ingest, ["combine_accounts"]),
+        (classifier, ["train_test_split", "label_datasets", "majority_class_rate",
+                      "train_classifier", "training_loss", "model_round_trip", "score_weeks",
+                      "accuracy"]),
     )
     for name in names
 }
