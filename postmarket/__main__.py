@@ -25,6 +25,7 @@ WRITING_JOBS = {
     "export_ingest": ingest.export_ingest,
     "classifier_job": classifier.classifier_job,
     "label_accuracy": classifier.label_accuracy,
+    "classifier_all_platforms": classifier.classifier_all_platforms,
 }
 
 # Queries whose result table is written to --out-dir/result.

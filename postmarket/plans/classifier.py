@@ -1,18 +1,22 @@
 """Weekly classifier queries: split, datasets, training, loss, storage, scoring, accuracy.
 
 The input is the Instagram weekly feature table (four features and the two
-weekly labels). Features and labels describe the same week, so the model
-measures association within a week, not a forecast.
+weekly labels), or for ``classifier_all_platforms`` the 22 features of the
+Twitter, Instagram and TikTok weekly table. Features and labels describe the
+same week, so the model measures association within a week, not a forecast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmarket.functions import measures
-from postmarket.operators import model
+from postmarket.operators import features, model
 from postmarket.plans import weekly
+from postmarket.schemas import INSTAGRAM, TIKTOK, TWITTER
 from postmarket.session import scratch_dir
 from postmarket.sources import files
 
@@ -134,25 +138,27 @@ def check_copy_is_exact(fitted: DataFrame, copy: DataFrame) -> None:
         raise RuntimeError("the reloaded models differ from the fitted ones")
 
 
-def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train per company, store the models and loss history, score held-out weeks with the copy.
+def run_classifier(spark: SparkSession, table: DataFrame, out: str,
+                   features: Sequence[str] = model.FEATURES, label: str = "highChange") -> DataFrame:
+    """Split, train per company, store and check the models, and score the test weeks.
 
     Writes ``<out>/split``, ``<out>/models`` and ``<out>/loss``, and checks that
     the reloaded models carry exactly the fitted weights, so they predict every
-    week as the fitted ones do (``model_round_trip`` shows the predictions).
-    Returns per company the split sizes, the held-out accuracy and the
-    majority-class rate of the test rows.
+    week as the fitted ones do. Returns per company the split sizes, the
+    held-out accuracy and the majority-class rate of the test rows.
     """
-    out = out_dir or scratch_dir(spark, "classifier_job")
-    files.write_table(split_table(spark, data_dir), f"{out}/split")
+    files.write_table(model.split_rows(table, SEED), f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
-    fitted = fitted_models(split).persist()
+    fitted = model.train_models(split.filter(F.col("split") == "train"), label, features,
+                                seed=SEED).persist()
     save_models(fitted, f"{out}/models")
     stored = load_models(spark, f"{out}/models")
     files.write_table(model.loss_table(stored), f"{out}/loss")
     check_copy_is_exact(fitted, stored)
     fitted.unpersist()
-    scored = model.score(_test_rows(split), stored)
+    test = (split.filter(F.col("split") == "test")
+            .withColumn("label", F.col(label).cast("int")))
+    scored = model.score(test, stored, features)
     per_company = scored.groupBy("company").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("prediction") == F.col("label")).cast("long").alias("correct"),
@@ -164,6 +170,30 @@ def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                     measures.floor_percent(top, "test_rows").alias("majority_rate")))
 
 
+def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The weekly classifier on the four Instagram features: train, store, check, score.
+
+    See ``run_classifier`` for the outputs; ``model_round_trip`` shows the
+    reloaded models' predictions beside the fitted ones.
+    """
+    out = out_dir or scratch_dir(spark, "classifier_job")
+    return run_classifier(spark, weekly.weekly_features_instagram(spark, data_dir), out)
+
+
+ALL_PLATFORM_FEATURES = features.feature_columns([TWITTER, INSTAGRAM, TIKTOK])
+
+
+def classifier_all_platforms(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """The weekly classifier on all 22 Twitter, Instagram and TikTok features (22-25-2).
+
+    Rows are the all-platform weekly feature table; otherwise as ``classifier_job``.
+    """
+    out = out_dir or scratch_dir(spark, "classifier_all_platforms")
+    table = weekly.weekly_features_all_platforms(spark, data_dir)
+    return run_classifier(spark, table, out, ALL_PLATFORM_FEATURES)
+
+
 def label_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out accuracy per company for each weekly label, beside its majority-class rate.
 

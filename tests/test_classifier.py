@@ -100,3 +100,14 @@ def test_copy_check_rejects_changed_weights(spark):
         pass
     else:
         raise AssertionError("changed weights must be caught")
+
+
+def test_all_platform_classifier(spark, small_dir):
+    rows = classifier.classifier_all_platforms(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert r.train_rows + r.test_rows >= 5
+        assert r.test_rows == math.ceil((r.train_rows + r.test_rows) / 5)
+        assert r.accuracy == (100 * r.correct) // r.test_rows
+        assert 50 <= r.majority_rate <= 100
+    assert len(classifier.ALL_PLATFORM_FEATURES) == 22
