@@ -56,7 +56,8 @@ TABLE_QUERIES = {
 }
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark=None) -> None:
+    """Parse the arguments and run the job; a given session is used and left running."""
     parser = argparse.ArgumentParser(prog="postmarket", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted({**WRITING_JOBS, **TABLE_QUERIES}))
     parser.add_argument("--data-dir", required=True, help="folder of <table>.parquet inputs")
@@ -65,7 +66,8 @@ def main(argv: list[str] | None = None) -> None:
                         help="comma-separated companies to rebuild (weekly_job, daily_job)")
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    own_session = spark is None
+    spark = spark or build_session()
     if args.job in WRITING_JOBS:
         kwargs = {}
         if args.companies and args.job in ("weekly_job", "daily_job"):
@@ -73,7 +75,8 @@ def main(argv: list[str] | None = None) -> None:
         WRITING_JOBS[args.job](spark, args.data_dir, args.out_dir, **kwargs)
     else:
         TABLE_QUERIES[args.job](spark, args.data_dir).write.parquet(f"{args.out_dir}/result")
-    spark.stop()
+    if own_session:
+        spark.stop()
 
 
 if __name__ == "__main__":
