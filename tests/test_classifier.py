@@ -111,3 +111,11 @@ def test_all_platform_classifier(spark, small_dir):
         assert r.accuracy == (100 * r.correct) // r.test_rows
         assert 50 <= r.majority_rate <= 100
     assert len(classifier.ALL_PLATFORM_FEATURES) == 22
+
+
+def test_training_is_reproducible_across_partitionings(spark, tiny_dir):
+    split = classifier.split_table(spark, tiny_dir)
+    train = split.filter(F.col("split") == "train")
+    a = model.train_models(train, num_tasks=1).orderBy("company").collect()
+    b = model.train_models(train.repartition(7), num_tasks=5).orderBy("company").collect()
+    assert [tuple(r) for r in a] == [tuple(r) for r in b]
