@@ -95,3 +95,20 @@ def test_bars_shuffle_once_for_weekly_labels(spark, tiny_dir):
     wb = market.weekly_bars(tables.stock_bars(spark, tiny_dir), ("Close", "Volume"))
     plan = _plan(market.weekly_bar_stats(wb))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_results_hold_when_statistics_are_too_large_to_broadcast(spark, odd_dir):
+    ig = tables.instagram_posts(spark, odd_dir)
+    bars = tables.stock_bars(spark, odd_dir)
+    expected = sorted(rows_of(daily_ops.daily_top_post_market(ig, bars).toPandas()), key=str)
+    spark.conf.set("postmarket.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = daily_ops.daily_top_post_market(ig, bars)
+        assert "SortMergeJoin" in _plan(shuffled) and "BroadcastHashJoin" not in _plan(shuffled)
+        assert sorted(rows_of(shuffled.toPandas()), key=str) == expected
+    finally:
+        spark.conf.unset("postmarket.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
