@@ -80,3 +80,30 @@ def test_calendar_year_rule_merges_new_year_week(spark, odd_dir):
     whole_iso = seasonal.year_week_engagement(spark, odd_dir)
     whole_cal = seasonal.year_week_engagement(spark, odd_dir, year_rule="calendar")
     assert whole_iso.agg(F.sum("posts")).first()[0] == whole_cal.agg(F.sum("posts")).first()[0]
+
+
+def test_approximate_quantiles_are_within_one_percent_of_rank(spark, small_dir):
+    import math
+
+    from postmarket.plans import quality
+
+    got = {r.company: r for r in quality.engagement_quantiles_approx(spark, small_dir).collect()}
+    likes = (tables_distinct_likes(spark, small_dir).toPandas()
+             .groupby("company")["likesCount"].apply(lambda s: sorted(s.tolist())))
+    assert set(got) == set(likes.index)
+    for company, values in likes.items():
+        n = len(values)
+        row = got[company]
+        assert row.n == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks, (company, q, v)
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (company, q, v)
+
+
+def tables_distinct_likes(spark, data_dir):
+    from postmarket.sources import tables
+
+    raw = tables.instagram_posts(spark, data_dir).select("company", "id", "likesCount").distinct()
+    return raw.filter("likesCount IS NOT NULL")
