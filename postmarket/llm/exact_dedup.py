@@ -29,6 +29,8 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition's store reserves megabytes that it may never fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -106,9 +108,10 @@ def duplicates(spark: SparkSession, documents: str, store: str) -> DataFrame:
         F.struct(F.col("_metadata.file_path").alias("file"),
                  F.col("_metadata.row_index").alias("row")).alias("location"),
         F.col("text"))
+    # The hits grow with the texts, so the join is planned as a shuffle at every size.
     # All texts of a group are equal when its smallest and largest are. Each task sends on two
     # texts per group at most, however many copies it has seen.
-    compared = (texts.join(spark.read.parquet(hits), "location")
+    compared = (texts.hint("merge").join(spark.read.parquet(hits), "location")
                 .select("digest", compared_text(F.col("text")).alias("text"))
                 .groupBy("digest").agg((F.min("text") == F.max("text")).alias("same_bytes")))
     proven = groups.join(compared, "digest", "left")
