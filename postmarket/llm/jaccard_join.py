@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,8 +42,9 @@ from postmarket.llm.shingles import shingle_set
 SIMILAR, OF = 4, 5
 
 # Shingles that a task gathers before it sends them, and about how many a hash range holds.
-BLOCK_SHINGLES = 1 << 21
-RANGE_SHINGLES = 1 << 22
+BLOCK_SHINGLES = 1 << 20
+RANGE_SHINGLES = 1 << 21
+BLOCK_COLUMNS = ["block", "range", "high", "low", "owners", "ids", "nobody"]
 SEVERAL = 0xFFFFFFFF  # stands for the owners of a shingle that its block has more than once
 
 
@@ -62,7 +64,7 @@ def _described(docs: DataFrame) -> DataFrame:
 def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
     """``doc_id, shared``: how many of a document's shingles other documents have too.
 
-    A shingle is told apart by its hash range and 40 further bits, so about four in
+    A shingle is told apart by its hash range and 40 further bits, so about two in
     a million seem shared by chance. That can only let a document through to the
     exact steps.
     """
@@ -71,6 +73,7 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids: list[int] = []
         sets: list[np.ndarray] = []
+        number = TaskContext.get().partitionId() << 32
 
         def block() -> pd.DataFrame:
             hashes = np.concatenate(sets)
@@ -91,16 +94,16 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
                 owned, local = np.unique(owners[start:end], return_inverse=True)
                 known = [ids[k] if k != SEVERAL else -1 for k in owned]
                 # The owners' places in the block's short list, and whether the last is nobody's.
-                rows.append((int(ranges[start]), (part >> np.uint64(32)).astype(np.uint32).tobytes(),
+                rows.append((number, int(ranges[start]), (part >> np.uint64(32)).astype(np.uint32).tobytes(),
                              (part >> np.uint64(24)).astype(np.uint8).tobytes(),
                              local.astype(np.uint16 if len(owned) < 1 << 16 else np.uint32).tobytes(),
                              np.array(known, np.int64).tobytes(),
                              bool(owned[-1] == SEVERAL)))
             counted = np.flatnonzero(here)
             if len(counted):
-                rows.append((int(ranges[0]), None, here[counted].astype(np.int64).tobytes(), None,
+                rows.append((number, int(ranges[0]), None, here[counted].astype(np.int64).tobytes(), None,
                              np.array([ids[k] for k in counted], np.int64).tobytes(), False))
-            return pd.DataFrame(rows, columns=["range", "high", "low", "owners", "ids", "nobody"])
+            return pd.DataFrame(rows, columns=BLOCK_COLUMNS)
 
         size = 0
         for batch in batches:
@@ -112,16 +115,15 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
                     size += len(found)
                 if size >= BLOCK_SHINGLES:
                     yield block()
-                    ids, sets, size = [], [], 0
+                    ids, sets, size, number = [], [], 0, number + 1
         if sets:
             yield block()
 
     def count(blocks: pd.DataFrame) -> pd.DataFrame:
-        ids, shared = [], []
+        back = []
         packed = blocks[blocks["high"].notna()]
         for row in blocks[blocks["high"].isna()].itertuples():
-            ids.append(np.frombuffer(row.ids, np.int64))
-            shared.append(np.frombuffer(row.low, np.int64))
+            back.append((row.block, row.ids, row.low))
         if len(packed):
             keys = ((np.frombuffer(b"".join(packed["high"]), np.uint32).astype(np.uint64)
                      << np.uint64(8)) | np.frombuffer(b"".join(packed["low"]), np.uint8))
@@ -138,31 +140,47 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
                 if row.nobody:
                     found[-1] = 0
                 some = np.flatnonzero(found)
-                ids.append(own[some])
-                shared.append(found[some])
+                back.append((row.block, own[some].tobytes(), found[some].astype(np.int64).tobytes()))
                 start += size
-        return pd.DataFrame({"doc_id": np.concatenate(ids), "shared": np.concatenate(shared)})
+        return pd.DataFrame(back, columns=["block", "ids", "shared"])
+
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        """The counts of one block's documents over all ranges."""
+        ids, place = np.unique(np.frombuffer(b"".join(parts["ids"]), np.int64), return_inverse=True)
+        shared = np.bincount(place, np.frombuffer(b"".join(parts["shared"]), np.int64), len(ids))
+        return pd.DataFrame({"doc_id": ids, "shared": shared.astype(np.int64)})
 
     blocks = (docs.where("doc_id IS NOT NULL")
               .select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data"))
-              .mapInPandas(send, "range long, high binary, low binary, owners binary, "
+              .mapInPandas(send, "block long, range long, high binary, low binary, owners binary, "
                                  "ids binary, nobody boolean"))
-    return (blocks.groupBy("range").applyInPandas(count, "doc_id long, shared long")
+    return (blocks.groupBy("range").applyInPandas(count, "block long, ids binary, shared binary")
+            .groupBy("block").applyInPandas(add_up, "doc_id long, shared long")
             .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
 
 
 def _regions(sets: DataFrame) -> DataFrame:
-    """``pivot, id, n``: each document in the regions of its rarest shingles."""
+    """``pivot, id, n, early, central``: each document in the regions of its rarest shingles.
+
+    Of two partners of unequal size, the smaller one meets the larger among the first
+    n/9 + 1 of its shingles already; ``early`` marks these regions.
+    ``central`` is the mean number of texts that have its shingles. Of a group of near
+    copies it is highest for the text that the others vary.
+    """
     members = sets.select("id", "n", F.explode("shingles").alias("pivot"))
     common = members.groupBy("pivot").agg(F.count("*").alias("texts")).where("texts > 1")
     ordered = (members.join(common, "pivot").groupBy("id", "n")
-               .agg(F.sort_array(F.collect_list(F.struct("texts", "pivot"))).alias("met")))
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "pivot"))).alias("met"),
+                    (F.sum("texts") / F.col("n")).alias("central")))
     # Partners lack at most n - 4/5 n of the shingles, so they meet in one of the first n/5 + 1.
     # Those that no other text has are rarest and come before the listed ones.
-    places = F.floor(F.col("n") * (OF - SIMILAR) / OF) + 1 - (F.col("n") - F.size("met"))
+    alone = F.col("n") - F.size("met")
+    places = F.floor(F.col("n") * (OF - SIMILAR) / OF) + 1 - alone
+    early = F.col("place") + alone <= F.floor(F.col("n") * (OF - SIMILAR) / (OF + SIMILAR))
     return (ordered.withColumn("places", places.cast("int")).where("places > 0")
-            .select("id", "n", F.explode(F.slice("met", 1, F.col("places"))).alias("region"))
-            .select("region.pivot", "id", "n"))
+            .select("id", "n", "central", "met",
+                    F.posexplode(F.slice("met", 1, F.col("places"))).alias("place", "region"))
+            .select("region.pivot", "id", "n", early.alias("early"), "central"))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -188,18 +206,20 @@ def _links(sets: DataFrame) -> DataFrame:
         mixed = (placed.groupBy("pivot").agg(F.min("component").alias("low"),
                                              F.max("component").alias("high"))
                  .where("low < high").select("pivot"))
-        order = Window.partitionBy("pivot").orderBy(F.xxhash64("id"), "id")
+        order = Window.partitionBy("pivot").orderBy(F.desc("central"), "id")
         active = stored(placed.join(mixed, "pivot"), "regions")
         chosen = (active.withColumn("place", F.row_number().over(order))
                   .where(F.col("place") <= pivots)
                   .select("pivot", F.col("id").alias("p"), F.col("n").alias("p_n"), "place",
-                          F.col("component").alias("p_component"),
+                          F.col("early").alias("p_early"), F.col("component").alias("p_component"),
                           F.col("distance").alias("p_distance")))
         met = active.join(chosen, "pivot").where("id != p")
         # Sizes must be within 4/5 of each other, distances to an earlier pivot within 1/5.
         near = F.coalesce(F.abs(F.col("distance") - F.col("p_distance"))
                           <= (OF - SIMILAR) / OF + 1e-9, F.lit(True))
-        pairs = (met.where((F.col("component") != F.col("p_component")) & near
+        in_time = (F.col("early") | (F.col("n") > F.col("p_n"))) & (
+            F.col("p_early") | (F.col("n") < F.col("p_n")))
+        pairs = (met.where((F.col("component") != F.col("p_component")) & near & in_time
                            & (OF * F.least("n", "p_n") >= SIMILAR * F.greatest("n", "p_n")))
                  .select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct())
         compared = stored(_compared(pairs, sets), "compared")
@@ -208,14 +228,14 @@ def _links(sets: DataFrame) -> DataFrame:
             links = stored(links.union(found), "links")
             components = smallest_reachable(links)
         rest = active.join(chosen.select("pivot", F.col("p").alias("id")), ["pivot", "id"],
-                           "left_anti").select("pivot", "id", "n", "distance")
+                           "left_anti").select("pivot", "id", "n", "early", "central", "distance")
         if pivots == 1:
             # Distances to the region's first pivot document serve all later comparisons.
             known = compared.select("a", "b", (1 - F.col("both") / F.col("of")).alias("measured"))
             rest = (rest.join(chosen.select("pivot", "p"), "pivot")
                     .withColumn("a", F.least("id", "p")).withColumn("b", F.greatest("id", "p"))
                     .join(known, ["a", "b"], "left")
-                    .select("pivot", "id", "n", F.col("measured").alias("distance")))
+                    .select("pivot", "id", "n", "early", "central", F.col("measured").alias("distance")))
         regions = stored(rest, "regions")
         pivots *= 8
     return components
