@@ -196,7 +196,8 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(found, docs["doc_id"] == found["found_id"], "left")
+    # The deletions grow with the texts, so the join is planned as a shuffle at every size.
+    joined = docs.join(found.hint("merge"), docs["doc_id"] == found["found_id"], "left")
     hit = F.col("found_lines").isNotNull()
     # Texts without repeats are not sent to Python.
     short = shorten(F.when(hit, docs["text"]), F.col("found_lines"))
