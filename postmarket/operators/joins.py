@@ -1,39 +1,25 @@
-"""Joining small per-key statistics back onto large tables, with a checked size.
+"""Joining small per-key statistics back onto large tables.
 
 Per-company figures (mean likes, mean volume, first bar, fitted model) hold one
-row per company. Broadcasting them keeps the large side where it is: no shuffle
-by company, which would put a company holding a large share of the rows into
-one task. The number of companies is not bounded in advance, though, so the
-small side is first persisted and counted, and broadcast only under a row
-limit. Above the limit the join is a plain shuffle join, where adaptive
-execution splits the partitions of hot keys. A lost cached block is rebuilt
-from lineage, which for these tables is one aggregate.
+row per company. They are written once to the cluster's shared folder and read
+back, so Spark knows their size in bytes when it plans the join: it broadcasts
+them while they are small, and otherwise shuffles both sides and splits the
+partitions of hot keys. Every call computes the statistics anew from the files as
+they are then, and nothing stays cached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows of a per-key statistics table that may be broadcast; tables wider than a
-# handful of numbers per row should pass a smaller limit.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+from postmarket.session import scratch_dir
 
 
-def checked_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """The persisted table and whether it is small enough to broadcast."""
-    conf_limit = df.sparkSession.conf.get("postmarket.broadcast.maxRows", None)
-    limit = int(conf_limit) if conf_limit else max_rows
-    materialised = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return materialised, materialised.count() <= limit
-
-
-def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
-               max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join per-key statistics onto a large table, broadcasting them only under a checked size."""
-    materialised, fits = checked_small(small, max_rows)
-    other = F.broadcast(materialised) if fits else materialised
-    return big.join(other, on, how)
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str],
+               how: str = "inner") -> DataFrame:
+    """Join per-key statistics onto a large table; Spark chooses the strategy by their bytes."""
+    path = scratch_dir(small.sparkSession, "statistics")
+    small.write.parquet(path)
+    return big.join(small.sparkSession.read.parquet(path), on, how)

@@ -179,11 +179,11 @@ def score(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES
     """Add ``prediction``: the class with the highest score under the company's model.
 
     Models are one row per company (about 1.3 KB each) and are broadcast to
-    the feature rows when their checked count allows.
+    the feature rows while their size in bytes allows.
     """
     z, hidden, out = _score_columns(features, n_hidden, n_classes)
     params = models.select("company", "mean", "scale", "w1", "b1", "w2", "b2")
-    joined = joins.join_small(rows, params, "company", max_rows=200_000)
+    joined = joins.join_small(rows, params, "company")
     base = joined.columns
     scored = joined.select(*base, *z)
     scored = scored.select(*base, *hidden)

@@ -36,6 +36,8 @@ def refresh_companies(spark: SparkSession, data_dir: str, companies: Sequence[st
                       path: str) -> DataFrame:
     """Rebuild the weekly features of ``companies`` from all rows and replace only their partitions.
 
+    A chosen company without rows has none stored afterwards.
+
     The company filter reaches every scan, so the rebuild reads only the chosen
     companies' rows. Other companies' stored rows stay as they were.
     """
@@ -47,4 +49,5 @@ def refresh_companies(spark: SparkSession, data_dir: str, companies: Sequence[st
     rebuilt = weekly.weekly_features_from(read("tweets"), read("instagram_posts"),
                                           read("stock_bars"), tables.companies(spark, data_dir))
     write_weekly_features(rebuilt, path)
+    files.clear_gone_companies(rebuilt, path, "parquet", chosen)
     return read_weekly_features(spark, path)

@@ -28,7 +28,8 @@ def read_csv_strings(spark: SparkSession, path: str | Sequence[str], multiline:
     quotes and empty fields. ``multiline`` allows newlines inside quoted
     fields at the price of reading each file in one task.
     """
-    return spark.read.csv(path, header=True, escape='"', multiLine=multiline)
+    # Files of one call must have the same header; another order of columns raises.
+    return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
 
 
 def select_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -125,6 +126,29 @@ def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str] = ("co
      .partitionBy(*by).parquet(path))
 
 
+def clear_gone_companies(rows: DataFrame, path: str, fmt: str,
+                         companies: Sequence[str] | None = None) -> None:
+    """Empty the stored folders of companies that a run covered but has no rows for.
+
+    A partitioned overwrite with ``rows`` leaves the folders of all other
+    companies as they were. Those among ``companies`` (all of them for a full
+    run) get a table without rows.
+    """
+    spark = rows.sparkSession
+    stored = spark.read.format("binaryFile").load(path)
+    if "company" not in stored.columns:  # nothing has been written for any company
+        return
+    stored = stored.select(F.col("company").cast("string").alias("company")).distinct()
+    if companies is not None:
+        stored = stored.where(F.col("company").isin(list(companies)))
+    gone = stored.join(rows.select("company").distinct(), "company", "left_anti").collect()
+    columns = ([T.StructField("value", T.StringType())] if fmt == "text"
+               else [f for f in rows.schema.fields if f.name != "company"])
+    for (company,) in gone:
+        (spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite")
+         .format(fmt).save(f"{path}/company={company}"))
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Parquet in a new folder; an existing folder is an error, never replaced."""
     df.write.mode("errorifexists").parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postmarket.operators import daily as daily_ops
 from postmarket.operators import market, posts
+from postmarket import schemas
 from postmarket.plans import daily, seasonal, weekly
 from postmarket.schemas import INSTAGRAM, TWITTER
 from postmarket.sources import tables
@@ -101,7 +102,6 @@ def test_results_hold_when_statistics_are_too_large_to_broadcast(spark, odd_dir)
     ig = tables.instagram_posts(spark, odd_dir)
     bars = tables.stock_bars(spark, odd_dir)
     expected = sorted(rows_of(daily_ops.daily_top_post_market(ig, bars).toPandas()), key=str)
-    spark.conf.set("postmarket.broadcast.maxRows", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -109,6 +109,28 @@ def test_results_hold_when_statistics_are_too_large_to_broadcast(spark, odd_dir)
         assert "SortMergeJoin" in _plan(shuffled) and "BroadcastHashJoin" not in _plan(shuffled)
         assert sorted(rows_of(shuffled.toPandas()), key=str) == expected
     finally:
-        spark.conf.unset("postmarket.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_means_follow_files_added_within_a_session(spark, tmp_path):
+    path = str(tmp_path / "instagram_posts.parquet")
+
+    def add(post_id: int, likes: int) -> None:
+        row = spark.createDataFrame([("acme", post_id, "2023-01-04T10:00:00.000Z", likes, likes)],
+                                    "company string, id long, timestamp string, likesCount long, "
+                                    "commentsCount long")
+        absent = [f for f in schemas.TABLES["instagram_posts"] if f.name not in row.columns]
+        row.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in absent]) \
+            .write.mode("append").parquet(path)
+
+    def deviations() -> dict[int, float]:
+        return {r.id: r.percent_likes_dev for r in
+                daily.engagement_deviation(spark, str(tmp_path)).collect()}
+
+    add(1, 10)
+    add(2, 30)
+    assert deviations() == {1: -50.0, 2: 50.0}
+    add(3, 80)
+    assert deviations() == {1: -75.0, 2: -25.0, 3: 100.0}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
