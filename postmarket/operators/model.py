@@ -52,6 +52,17 @@ def split_rows(table: DataFrame, seed: int = 42, min_rows: int = 5,
             .drop("_n", "_rank"))
 
 
+def split_latest(table: DataFrame, min_rows: int = 5, test_share_inverse: int = 5) -> DataFrame:
+    """Add ``split``: per company, the latest ceil(n / 5) weeks are 'test', all earlier ones 'train'."""
+    by_company = Window.partitionBy("company")
+    ranked = (table.withColumn("_n", F.count(F.lit(1)).over(by_company))
+              .withColumn("_rank", F.row_number().over(by_company.orderBy(F.desc("week")))))
+    test = F.col("_rank") <= F.ceil(F.col("_n") / F.lit(test_share_inverse))
+    return (ranked.filter(F.col("_n") >= min_rows)
+            .withColumn("split", F.when(test, "test").otherwise("train"))
+            .drop("_n", "_rank"))
+
+
 def label_datasets(split: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """One row per company, label name and week, with that label's value and the split."""
     stacked = split.unpivot(["company", "week", "split"], list(labels), "label_name", "label")
@@ -145,7 +156,7 @@ def train_models(train_rows: DataFrame, label: str = "highChange", features: Seq
     # One task per group of companies, spread over the cluster: an explicit
     # repartition keeps adaptive execution from packing every company into one
     # Python task, and the grouping reuses this partitioning without a second shuffle.
-    tasks = num_tasks or rows.sparkSession.sparkContext.defaultParallelism
+    tasks = num_tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, "company").groupBy("company").applyInPandas(fit, MODEL_SCHEMA)
 
 

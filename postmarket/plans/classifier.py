@@ -48,9 +48,8 @@ def fitted_models(split: DataFrame, label: str = "highChange", **params) -> Data
 
 
 def save_models(models: DataFrame, path: str) -> None:
-    """Store fitted models (one row per company); only the companies present are replaced."""
-    files.write_partitioned_parquet(models.withColumn("model_company", F.col("company")), path,
-                                    ("model_company",), spread_by=())
+    """Store the fitted models of one run as one table, a row per company."""
+    files.write_table(models, path)
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
@@ -138,16 +137,17 @@ def check_copy_is_exact(fitted: DataFrame, copy: DataFrame) -> None:
         raise RuntimeError("the reloaded models differ from the fitted ones")
 
 
-def run_classifier(spark: SparkSession, table: DataFrame, out: str,
+def run_classifier(spark: SparkSession, rows: DataFrame, out: str,
                    features: Sequence[str] = model.FEATURES, label: str = "highChange") -> DataFrame:
-    """Split, train per company, store and check the models, and score the test weeks.
+    """Train per company on split rows, store and check the models, and score the test weeks.
 
-    Writes ``<out>/split``, ``<out>/models`` and ``<out>/loss``, and checks that
-    the reloaded models carry exactly the fitted weights, so they predict every
-    week as the fitted ones do. Returns per company the split sizes, the
-    held-out accuracy and the majority-class rate of the test rows.
+    Writes ``<out>/split``, ``<out>/models``, ``<out>/loss`` and ``<out>/predictions`` (each
+    test week's prediction beside its label), and checks that the reloaded models carry
+    exactly the fitted weights, so they predict every week as the fitted ones do. Returns
+    per company the split sizes, the first test week, the held-out accuracy and the
+    majority-class rate of the test rows.
     """
-    files.write_table(model.split_rows(table, SEED), f"{out}/split")
+    files.write_table(rows, f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     fitted = model.train_models(split.filter(F.col("split") == "train"), label, features,
                                 seed=SEED).persist()
@@ -159,17 +159,24 @@ def run_classifier(spark: SparkSession, table: DataFrame, out: str,
     test = (split.filter(F.col("split") == "test")
             .withColumn("label", F.col(label).cast("int")))
     scored = model.score(test, stored, features)
-    per_company = scored.groupBy("company").agg(
+    files.write_table(scored.select("company", "week", "label", "prediction"), f"{out}/predictions")
+    per_company = spark.read.parquet(f"{out}/predictions").groupBy("company").agg(
         F.count(F.lit(1)).alias("test_rows"),
+        F.min("week").alias("first_test_week"),
         F.count_if(F.col("prediction") == F.col("label")).cast("long").alias("correct"),
         F.count_if(F.col("label") == 1).cast("long").alias("_pos"))
     top = F.greatest("_pos", F.col("test_rows") - F.col("_pos"))
     return (stored.select("company", "train_rows").join(per_company, "company")
-            .select("company", "train_rows", "test_rows", "correct",
+            .select("company", "train_rows", "test_rows", "first_test_week", "correct",
                     measures.floor_percent("correct", "test_rows").alias("accuracy"),
                     measures.floor_percent(top, "test_rows").alias("majority_rate")))
 
 
+def _run_seeded(spark: SparkSession, table: DataFrame, out: str,
+                features: Sequence[str] = model.FEATURES) -> DataFrame:
+    return run_classifier(spark, model.split_rows(table, SEED), out, features).drop("first_test_week")
+
+
 def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The weekly classifier on the four Instagram features: train, store, check, score.
 
@@ -177,7 +184,7 @@ def classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     reloaded models' predictions beside the fitted ones.
     """
     out = out_dir or scratch_dir(spark, "classifier_job")
-    return run_classifier(spark, weekly.weekly_features_instagram(spark, data_dir), out)
+    return _run_seeded(spark, weekly.weekly_features_instagram(spark, data_dir), out)
 
 
 ALL_PLATFORM_FEATURES = features.feature_columns([TWITTER, INSTAGRAM, TIKTOK])
@@ -191,7 +198,34 @@ def classifier_all_platforms(spark: SparkSession, data_dir: str,
     """
     out = out_dir or scratch_dir(spark, "classifier_all_platforms")
     table = weekly.weekly_features_all_platforms(spark, data_dir)
-    return run_classifier(spark, table, out, ALL_PLATFORM_FEATURES)
+    return _run_seeded(spark, table, out, ALL_PLATFORM_FEATURES)
+
+
+def classifier_twitter_instagram(spark: SparkSession, data_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """The weekly classifier on the 14 Twitter and Instagram features (14-25-2)."""
+    out = out_dir or scratch_dir(spark, "classifier_twitter_instagram")
+    return _run_seeded(spark, weekly.weekly_features(spark, data_dir), out,
+                       features.feature_columns([TWITTER, INSTAGRAM]))
+
+
+def forecast_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's Instagram engagement with the price-move label of the week after it."""
+    labels = weekly.stock_labels(spark, data_dir).select(
+        "company", F.date_sub("week", 7).alias("week"), "highChange")
+    return weekly.instagram_weekly(spark, data_dir).join(labels, ["company", "week"])
+
+
+def forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast next week's price-move label from this week's Instagram engagement.
+
+    One network per company learns from its earlier weeks alone and is tested on its
+    latest fifth. The outputs are those of ``run_classifier``.
+    """
+    out = out_dir or scratch_dir(spark, "forecast_job")
+    result = run_classifier(spark, model.split_latest(forecast_examples(spark, data_dir)), out)
+    return result.select("company", "train_rows", "test_rows", "first_test_week", "majority_rate",
+                         "correct", "accuracy")
 
 
 def label_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -85,24 +85,40 @@ def seasonal_volume_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.withColumn("week_of_year", F.col("week_of_year").cast("int"))
 
 
-def seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instagram and Twitter engagement and the stock profile by ISO week number, joined."""
+def _seasonal_rollup(spark: SparkSession, data_dir: str, platform, names) -> DataFrame:
+    a, b = SEASONAL_METRICS[platform.name]
+    valid = posts.with_week_number(_valid(spark, data_dir, platform, (a, b)))
+    return _pair_rollup(valid, ["company", "week_of_year"], a, b, names)
+
+
+SEASONAL_NAMES = {
+    "instagram": ("instaLikeCountSum", "instaCommentCountSum", "instaLikeCountAvg",
+                  "instaCommentCountAvg"),
+    "twitter": ("retweetCountSum", "favoriteCountSum", "retweetCountAvg", "favoriteCountAvg"),
+    "tiktok": ("tiktokLikeCountSum", "tiktokCommentCountSum", "tiktokLikeCountAvg",
+               "tiktokCommentCountAvg"),
+}
+
+
+def _seasonal_table(spark: SparkSession, data_dir: str, platforms) -> DataFrame:
+    """The platforms' rollups and the stock profile, for week numbers present in all of them."""
     keys = ["company", "week_of_year"]
-    ig = _pair_rollup(posts.with_week_number(
-        _valid(spark, data_dir, INSTAGRAM, ("likesCount", "commentsCount"))), keys,
-        "likesCount", "commentsCount",
-        ("instaLikeCountSum", "instaCommentCountSum", "instaLikeCountAvg", "instaCommentCountAvg"))
-    tw = _pair_rollup(posts.with_week_number(
-        _valid(spark, data_dir, TWITTER, ("retweet_count", "favorite_count"))), keys,
-        "retweet_count", "favorite_count",
-        ("retweetCountSum", "favoriteCountSum", "retweetCountAvg", "favoriteCountAvg"))
-    prof = market.seasonal_stock_profile(tables.stock_bars(spark, data_dir))
-    out = ig.join(tw, keys).join(prof.drop("weeklyVol"), keys)
+    rollups = [_seasonal_rollup(spark, data_dir, p, SEASONAL_NAMES[p.name]) for p in platforms]
+    prof = market.seasonal_stock_profile(tables.stock_bars(spark, data_dir)).drop("weeklyVol")
+    out = reduce(lambda left, right: left.join(right, keys), [*rollups, prof])
     return out.select("company", F.col("week_of_year").cast("int").alias("week_of_year"),
-                      "instaLikeCountSum", "instaCommentCountSum", "instaLikeCountAvg",
-                      "instaCommentCountAvg", "retweetCountSum", "favoriteCountSum",
-                      "retweetCountAvg", "favoriteCountAvg", "startDate", "endDate", "Close",
-                      "aboveAvgVol")
+                      *[c for p in platforms for c in SEASONAL_NAMES[p.name]],
+                      "startDate", "endDate", "Close", "aboveAvgVol")
+
+
+def seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instagram and Twitter engagement and the stock profile by ISO week number, joined."""
+    return _seasonal_table(spark, data_dir, [INSTAGRAM, TWITTER])
+
+
+def tiktok_seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal feature table for week numbers that TikTok covers too, with its engagement."""
+    return _seasonal_table(spark, data_dir, [INSTAGRAM, TWITTER, TIKTOK])
 
 
 def year_week_features(spark: SparkSession, data_dir: str, year_rule: str = "iso") -> DataFrame:
@@ -224,6 +240,16 @@ SELECT company, week_of_year, instaLikeCountSum, instaCommentCountSum, instaLike
        startDate, endDate, "Close", aboveAvgVol
 FROM i JOIN t USING (company, week_of_year) JOIN prof_flag USING (company, week_of_year)"""
 
+TIKTOK_SEASONAL_FEATURES_SQL = f"""WITH {q.TT_VALID},
+k AS ({_pair_sql('tt', 'diggCount', 'commentCount',
+                 'company, CAST(weekofyear(post_day) AS INTEGER) AS week_of_year',
+                 SEASONAL_NAMES["tiktok"])}),
+f AS ({SEASONAL_FEATURES_SQL})
+SELECT f.* EXCLUDE (startDate, endDate, "Close", aboveAvgVol),
+       tiktokLikeCountSum, tiktokCommentCountSum, tiktokLikeCountAvg, tiktokCommentCountAvg,
+       startDate, endDate, "Close", aboveAvgVol
+FROM f JOIN k USING (company, week_of_year)"""
+
 YEAR_WEEK_FEATURES_SQL = f"""WITH {q.IG_VALID}, {q.TW_VALID}, {q.BARS},
 igk AS (SELECT * EXCLUDE (week), {_YW_KEYS} FROM ig),
 twk AS (SELECT * EXCLUDE (week), {_YW_KEYS} FROM tw),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from postmarket.operators import model
-from postmarket.plans import classifier
+from postmarket.plans import classifier, weekly
 
 from .conftest import assert_same_rows
 
@@ -119,3 +120,29 @@ def test_training_is_reproducible_across_partitionings(spark, tiny_dir):
     a = model.train_models(train, num_tasks=1).orderBy("company").collect()
     b = model.train_models(train.repartition(7), num_tasks=5).orderBy("company").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_forecast_is_tested_on_later_weeks_than_it_learns_from(spark, odd_dir, tmp_path):
+    result = classifier.forecast_job(spark, odd_dir, str(tmp_path / "out"))
+    split = spark.read.parquet(str(tmp_path / "out" / "split")).toPandas()
+    labels = {(r.company, r.week): r.highChange
+              for r in weekly.stock_labels(spark, odd_dir).collect()}
+    for row in split.itertuples():
+        assert labels[row.company, row.week + dt.timedelta(days=7)] == row.highChange
+    rows = result.collect()
+    assert rows
+    for r in rows:
+        mine = split[split.company == r.company]
+        test = mine[mine.split == "test"]
+        assert r.test_rows == len(test) == -(-len(mine) // 5)
+        assert r.train_rows == len(mine) - len(test)
+        assert r.first_test_week == test.week.min() > mine[mine.split == "train"].week.max()
+
+
+def test_models_are_one_table_and_use_all_14_features(spark, odd_dir, tmp_path):
+    result = classifier.classifier_twitter_instagram(spark, odd_dir, str(tmp_path / "out"))
+    models = classifier.load_models(spark, str(tmp_path / "out" / "models"))
+    assert {r.n_features for r in models.collect()} == {14}
+    assert not list((tmp_path / "out" / "models").glob("*=*"))
+    for r in result.collect():
+        assert 0 <= r.correct <= r.test_rows and r.accuracy == 100 * r.correct // r.test_rows

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postmarket.plans import daily, posts, quality, seasonal
+from postmarket.plans import daily, posts, quality, seasonal, studies
 
 from .conftest import assert_same_rows
 
@@ -28,6 +28,10 @@ CASES = [
     (seasonal.seasonal_stock_profile, seasonal.SEASONAL_STOCK_PROFILE_SQL),
     (seasonal.seasonal_volume_flag, seasonal.SEASONAL_VOLUME_FLAG_SQL),
     (seasonal.seasonal_features, seasonal.SEASONAL_FEATURES_SQL),
+    (seasonal.tiktok_seasonal_features, seasonal.TIKTOK_SEASONAL_FEATURES_SQL),
+    (studies.post_event_study, studies.POST_EVENT_STUDY_SQL),
+    (studies.engagement_market_correlation, studies.ENGAGEMENT_MARKET_CORRELATION_SQL),
+    (studies.bar_gaps, studies.BAR_GAPS_SQL),
     (seasonal.year_week_features, seasonal.YEAR_WEEK_FEATURES_SQL),
     (seasonal.platform_coverage, seasonal.PLATFORM_COVERAGE_SQL),
     (quality.post_validation, quality.POST_VALIDATION_SQL),
