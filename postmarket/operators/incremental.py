@@ -1,19 +1,13 @@
-"""Incremental upkeep of stored weekly Instagram rollups.
-
-A store keeps, per (company, week), the sums and the numbers of non-null
-values behind each mean (a Parquet table partitioned by ``week``), plus the ids
-of every post already counted (an appended Parquet table). Merging a new batch of collected posts:
-
-1. keep each batch post once, with a usable day;
-2. drop ids the store has already counted (anti-join on the id);
-3. roll the new posts up per (company, week) into sums and counts;
-4. add them to the stored rows of the affected weeks only (outer join), and
-   rewrite only those week partitions (dynamic partition overwrite);
-5. append the new ids.
-
-Means are rebuilt as sum / count, which equals the mean over all non-null
-values. The merged rows are staged in a written table first, so the rewrite
-never reads the partitions it replaces.
+"""An append-only store of Instagram posts and their weekly sums.
+
+Each batch of collected posts adds two folders under its own name: ``posts`` with
+the posts seen for the first time, by week, and ``sums`` with their sums and numbers
+of values per company and week. Nothing stored is rewritten. A repeated post is found
+by its id among the stored posts of its own week, however late the repeat comes.
+Totals, and means as sum / count, are added up when the store is read.
+
+Adding a batch again under its name replaces that batch's folders with the same rows,
+so a run that failed halfway is simply repeated.
 """
 
 from __future__ import annotations
@@ -21,76 +15,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmarket.operators import posts
+from postmarket.operators import daily, posts
 from postmarket.schemas import INSTAGRAM
-from postmarket.session import scratch_dir
-from postmarket.sources import files
 
-STATE_COLUMNS = ["company", "week", "like_sum", "comment_sum", "like_n", "comment_n"]
-ROLLUP_COLUMNS = ["company", "week", "instaLikeCountSum", "instaCommentCountSum",
-                  "instaLikeCountAvg", "instaCommentCountAvg"]
+POSTS = ("company string, id long, ownerUsername string, timestamp string, likesCount long, "
+         "commentsCount long, post_day date, batch string, week date")
+SUMS = ("company string, week date, like_sum long, comment_sum long, like_n long, comment_n long, "
+        "batch string")
+TOTALS = ["like_sum", "comment_sum", "like_n", "comment_n"]
 
 
-def weekly_state(valid: DataFrame) -> DataFrame:
-    """Per (company, week): sums of likes and comments and the numbers of non-null values."""
-    return valid.groupBy("company", "week").agg(
-        F.coalesce(F.sum("likesCount"), F.lit(0).cast("long")).cast("long").alias("like_sum"),
-        F.coalesce(F.sum("commentsCount"), F.lit(0).cast("long")).cast("long").alias("comment_sum"),
-        F.count("likesCount").alias("like_n"),
-        F.count("commentsCount").alias("comment_n"))
+def _read(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{store}/{part}")
 
 
-def rollup_from_state(state: DataFrame) -> DataFrame:
-    """The weekly rollup columns: sums, and means as sum / count (null without values)."""
-    return state.select(
-        "company", "week",
-        F.col("like_sum").alias("instaLikeCountSum"),
-        F.col("comment_sum").alias("instaCommentCountSum"),
-        F.try_divide(F.col("like_sum").cast("double"), F.col("like_n")).alias("instaLikeCountAvg"),
-        F.try_divide(F.col("comment_sum").cast("double"), F.col("comment_n")).alias("instaCommentCountAvg"))
+def read_posts(spark: SparkSession, store: str) -> DataFrame:
+    """Every stored post, once."""
+    return _read(spark, store, "posts", POSTS).drop("batch")
+
+
+def _add(rows: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*by).parquet(path))
 
 
-def _valid(raw: DataFrame) -> DataFrame:
-    return posts.valid_posts(raw, INSTAGRAM, ["likesCount", "commentsCount"])
+def add_batch(raw_batch: DataFrame, store: str, batch: str) -> None:
+    """Add the posts of a batch that the store does not hold yet, and their weekly sums."""
+    spark = raw_batch.sparkSession
+    # Makes the folder of a new store; an existing one stays as it is.
+    spark.createDataFrame([], POSTS).write.mode("append").parquet(f"{store}/posts")
+    found = posts.valid_posts(raw_batch, INSTAGRAM, daily.POST_COLS)
+    others = _read(spark, store, "posts", POSTS).where(F.col("batch") != batch).select("week", "id")
+    # Only the stored weeks that the batch touches are read.
+    known = others.join(found.select("week").distinct(), "week", "left_semi")
+    new = found.join(known, ["week", "id"], "left_anti")
+    folder = f"{store}/posts/batch={batch}"
+    _add(new.repartitionByRange("week", "id"), folder, ("week",))
+    added = _read(spark, store, "posts", POSTS).where(F.col("batch") == batch)
+    sums = added.groupBy("company", "week").agg(
+        F.coalesce(F.sum("likesCount"), F.lit(0)).alias("like_sum"),
+        F.coalesce(F.sum("commentsCount"), F.lit(0)).alias("comment_sum"),
+        F.count("likesCount").alias("like_n"), F.count("commentsCount").alias("comment_n"))
+    _add(sums, f"{store}/sums/batch={batch}")
 
 
-def create_store(raw: DataFrame, store: str) -> None:
-    """Write a new store from raw Instagram posts."""
-    valid = _valid(raw)
-    files.write_partitioned_parquet(weekly_state(valid).select(*STATE_COLUMNS),
-                                    f"{store}/state", ("week",), spread_by=("company",))
-    valid.select("company", "id", "week").write.parquet(f"{store}/ids")
+def _totals(spark: SparkSession, store: str, *keys: str) -> DataFrame:
+    return _read(spark, store, "sums", SUMS).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in TOTALS])
 
 
-def read_state(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/state").select(*STATE_COLUMNS)
+def _mean(total: str, n: str):
+    return F.try_divide(F.col(total).cast("double"), F.col(n))
 
 
 def read_rollup(spark: SparkSession, store: str) -> DataFrame:
-    """The stored weekly rollup in its published columns."""
-    return rollup_from_state(read_state(spark, store))
-
-
-def merge_batch(spark: SparkSession, raw_batch: DataFrame, store: str) -> int:
-    """Merge a batch of raw posts into the store; returns the number of weeks rewritten."""
-    stored_ids = spark.read.parquet(f"{store}/ids").select("id")
-    new = _valid(raw_batch).join(stored_ids, "id", "left_anti")
-    delta = weekly_state(new)
-    affected = delta.select("week").distinct()
-
-    # At most one row per week of the data's span.
-    current = read_state(spark, store).join(F.broadcast(affected), "week", "left_semi")
-    merged = (current.alias("c").join(delta.alias("d"), ["company", "week"], "full")
-              .select("company", "week",
-                      *[(F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-                        .cast("long").alias(c)
-                        for c in ("like_sum", "comment_sum", "like_n", "comment_n")]))
-    staging = scratch_dir(spark, "weekly_upsert_staging")
-    files.write_table(merged.select(*STATE_COLUMNS), f"{staging}/state")
-    files.write_table(new.select("company", "id", "week"), f"{staging}/ids")
-
-    staged = spark.read.parquet(f"{staging}/state").select(*STATE_COLUMNS)
-    files.write_partitioned_parquet(staged, f"{store}/state", ("week",), spread_by=("company",))
-    (spark.read.parquet(f"{staging}/ids").select("company", "id", "week")
-     .write.mode("append").parquet(f"{store}/ids"))
-    return staged.select("week").distinct().count()
+    """The weekly rollup of all stored posts (a mean without values is null)."""
+    return _totals(spark, store, "company", "week").select(
+        "company", "week",
+        F.col("like_sum").alias("instaLikeCountSum"),
+        F.col("comment_sum").alias("instaCommentCountSum"),
+        _mean("like_sum", "like_n").alias("instaLikeCountAvg"),
+        _mean("comment_sum", "comment_n").alias("instaCommentCountAvg"))
+
+
+def read_means(spark: SparkSession, store: str) -> DataFrame:
+    """Each company's mean likes and comments over all stored posts."""
+    return _totals(spark, store, "company").select(
+        "company", _mean("like_sum", "like_n").alias("m_likes"),
+        _mean("comment_sum", "comment_n").alias("m_comments"))
+
+
+def read_top_posts(spark: SparkSession, store: str, bars: DataFrame) -> DataFrame:
+    """The stored posts above their company's means as they stand now, with their day's bar."""
+    deviated = daily.with_deviation(read_posts(spark, store), read_means(spark, store))
+    return daily.post_market(daily.above_average(deviated), daily.bar_moves(bars))

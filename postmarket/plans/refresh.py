@@ -12,13 +12,14 @@ from postmarket.plans import weekly
 from postmarket.sources import files, tables
 
 
-def upsert_instagram_weekly(spark: SparkSession, raw_batch: DataFrame, store: str) -> DataFrame:
+def upsert_instagram_weekly(spark: SparkSession, raw_batch: DataFrame, store: str,
+                            batch: str) -> DataFrame:
     """Merge a batch of collected Instagram posts into a store and return the stored rollup.
 
-    Only the weeks the batch changes are rewritten; posts already counted are
-    skipped, and late posts update their old weeks.
+    Stored rows are never rewritten; posts already counted are skipped, and late posts
+    update their old weeks. A failed merge is repeated under the same ``batch`` name.
     """
-    incremental.merge_batch(spark, raw_batch, store)
+    incremental.add_batch(raw_batch, store, batch)
     return incremental.read_rollup(spark, store)
 
 

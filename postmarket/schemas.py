@@ -150,12 +150,6 @@ TIKTOK = Platform(
 
 PLATFORMS = {p.name: p for p in (INSTAGRAM, TWITTER, TIKTOK)}
 
-# Null policies of a weekly rollup.
-#   "zero":      a missing count is taken as 0 before summing and averaging.
-#   "skip":      sums skip nulls and are 0 when all are null; means skip nulls.
-#   "skip_null": sums and means skip nulls and are null when all are null.
-NULL_POLICIES = ("zero", "skip", "skip_null")
-
 LABEL_COLS = ["highChange", "aboveAvgVol"]
 
 # Export header names used by the original weekly CSV files, for callers that

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmarket.functions import records
+from postmarket.session import scratch_dir
 
 
 def read_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -162,28 +163,44 @@ def company_from_path(path_col: str = "_metadata.file_path") -> Column:
     return F.when(partitioned != "", partitioned).otherwise(parent)
 
 
-def read_company_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
-                     multiline: bool = False) -> DataFrame:
-    """Per-company CSV exports from any Hadoop-compatible location, in one scan.
+def read_company_csv(spark: SparkSession, paths: str | Sequence[str],
+                     schema: T.StructType) -> DataFrame:
+    """Per-company CSV exports with the declared columns, found by each file's own header.
 
-    Every column is read as text, the declared columns are picked by name and
-    cast, and ``company`` comes from each file's folder. The CSV reader takes
-    the header of one file for all files of a call, so one call covers files
-    of one column layout; ``read_company_csv_layouts`` combines several.
+    Files may differ in the order of their columns and hold more of them; a file that
+    lacks a declared column raises, naming it. Texts may hold commas, quotes and line
+    breaks. Because of the line breaks a file is read by one task, so a large export
+    should come as several files. ``company`` is taken from each file's folder.
     """
-    raw = read_csv_strings(spark, paths, multiline)
-    fields = [f for f in schema.fields if f.name != "company"]
-    typed = select_declared(raw.withColumn("_source_path", F.col("_metadata.file_path")),
-                            T.StructType([*fields, T.StructField("_source_path", T.StringType())]))
-    return typed.select(company_from_path("_source_path").alias("company"),
-                        *[f.name for f in fields])
-
-
-def read_company_csv_layouts(spark: SparkSession, path_groups: Sequence[str | Sequence[str]],
-                             schema: T.StructType, multiline: bool = False) -> DataFrame:
-    """Per-company CSV exports of several column layouts, one group of paths per layout."""
-    frames = [read_company_csv(spark, paths, schema, multiline) for paths in path_groups]
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.unionByName(other)
-    return out
+    path = F.col("_metadata.file_path")
+    lines = spark.read.text(paths)
+    # A file's first line starts in its first block and has the lowest running number there.
+    first = (lines.where(F.col("_metadata.file_block_start") == 0)
+             .select(path.alias("file"), "value", F.monotonically_increasing_id().alias("number"))
+             .groupBy("file").agg(F.min_by("value", "number").alias("line")))
+    headers_path = scratch_dir(spark, "export-headers")
+    first.write.parquet(headers_path)
+    headers = spark.read.parquet(headers_path)
+    width = headers.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    places = [f"_c{i}" for i in range(width)]
+    cells = ", ".join(f"{place} string" for place in places)
+    line = F.regexp_replace("line", "^\ufeff", "")
+    named = headers.select("file", F.from_csv(line, cells, {"escape": '"'}).alias("cells"))
+    named = named.select("file", F.array(*[F.col(f"cells.{place}") for place in places]).alias("names"))
+
+    wanted = [f for f in schema.fields if f.name != "company"]
+    absent = F.array_except(F.array(*[F.lit(f.name) for f in wanted]), "names")
+    lacking = named.select("file", absent.alias("absent")).where(F.size("absent") > 0).first()
+    if lacking:
+        raise ValueError(f"missing columns in {lacking.file}: {list(lacking.absent)}")
+
+    records = (spark.read.schema(cells).csv(paths, escape='"', multiLine=True)
+               .select(path.alias("file"), F.array(*places).alias("values")))
+    first_cell = F.regexp_replace(F.element_at("values", 1), "^\ufeff", "")
+    is_header = first_cell.eqNullSafe(F.element_at("names", 1)) & F.slice("values", 2, width).eqNullSafe(
+        F.slice("names", 2, width))
+    found = records.join(named, "file").where(~is_header)
+    text = found.select(company_from_path("file").alias("company"), *[
+        F.element_at("values", F.array_position("names", f.name).cast("int")).alias(f.name)
+        for f in wanted])
+    return select_declared(text, T.StructType([T.StructField("company", T.StringType()), *wanted]))

@@ -2,7 +2,7 @@
 
 Parquet binds columns by name, so handing the declared schema to the reader
 keeps only the declared columns, fails on a type clash, and lets the scan prune
-every column a plan does not use.
+every column a plan does not use. A declared column that the files lack raises.
 """
 
 from __future__ import annotations
@@ -18,7 +18,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One raw table of ``base_dir`` (``<base_dir>/<name>.parquet``) with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    path, declared = table_path(base_dir, name), schemas.TABLES[name]
+    stored = spark.read.parquet(path).columns
+    missing = [c for c in declared.fieldNames() if c not in stored]
+    if missing:
+        raise ValueError(f"missing columns in {path}: {missing}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def companies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,149 +1,37 @@
-"""Streaming weekly Instagram engagement, kept current as posts are collected.
+"""Instagram engagement kept current as posts are collected.
 
-Posts arrive as Parquet files in collection (``scraped_at``) order. Repeated
-copies of a post are identical, including their collection time, so repeats
-are dropped with ``dropDuplicatesWithinWatermark`` on the post id under a
-watermark on ``scraped_at``; that keeps the repeat-removal state bounded. The
-rollup key (company, week) carries no event time, so a post collected
-hundreds of days after it was made still updates its old week.
+Posts arrive as Parquet files in any order. Every micro-batch is added to the
+append-only store of ``postmarket.operators.incremental`` under its batch number, so a
+batch that Spark repeats after a failure changes nothing, and a post counts however
+late its file arrives. ``read_rollup`` and ``read_top_posts`` there give the weekly
+rollup and the above-average posts as they stand; the latter moves with the companies'
+means without any stored match being rewritten.
 
-Each micro-batch's changed weeks are written to a change log, one folder per
-batch id; rewriting a batch folder on retry is idempotent, and the query's
-checkpoint makes a restart resume where it stopped. The current rollup is the
-latest logged row per (company, week), or, when asked, a compact table into
-which every batch merges its changed weeks.
+A store belongs to one checkpoint: the batch numbers of another would start anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from postmarket.functions import dates
+from postmarket.operators import incremental
 from postmarket.schemas import INSTAGRAM_POSTS
-from postmarket.session import scratch_dir
-from postmarket.sources import files
 
-ROLLUP_COLUMNS = ["company", "week", "instaLikeCountSum", "instaCommentCountSum",
-                  "instaLikeCountAvg", "instaCommentCountAvg"]
 
-
-def read_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
-                     schema=INSTAGRAM_POSTS) -> DataFrame:
+def read_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Instagram post files of a folder as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
+    return (spark.readStream.schema(INSTAGRAM_POSTS)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(folder))
 
 
-def distinct_valid_posts(stream: DataFrame, repeat_window: str = "1 day") -> DataFrame:
-    """Each post id once (copies within ``repeat_window`` of collection time), with a usable day."""
-    # Event time must be a zoned timestamp; only distances between collection
-    # times matter here, so reading the wall-clock value in the session zone is enough.
-    keep = [c for c in stream.columns if c != "scraped_at"]
-    return (stream.select(*keep, F.col("scraped_at").cast("timestamp").alias("collected_at"))
-            .withColumn("post_day", dates.post_day("timestamp"))
-            .filter(F.col("post_day").isNotNull())
-            .withWatermark("collected_at", repeat_window)
-            .dropDuplicatesWithinWatermark(["id"]))
-
-
-def weekly_engagement(stream: DataFrame, repeat_window: str = "1 day") -> DataFrame:
-    """Streaming per (company, week) sums (0 when all null) and means of likes and comments."""
-    posts = stream.select("company", "id", "timestamp", "likesCount", "commentsCount", "scraped_at")
-    valid = distinct_valid_posts(posts, repeat_window).withColumn("week", dates.week_start("post_day"))
-    agg = valid.groupBy("company", "week").agg(
-        F.sum("likesCount").alias("s_likes"), F.sum("commentsCount").alias("s_comments"),
-        F.avg("likesCount").alias("instaLikeCountAvg"),
-        F.avg("commentsCount").alias("instaCommentCountAvg"))
-    return agg.select(
-        "company", "week",
-        F.coalesce("s_likes", F.lit(0).cast("long")).cast("long").alias("instaLikeCountSum"),
-        F.coalesce("s_comments", F.lit(0).cast("long")).cast("long").alias("instaCommentCountSum"),
-        "instaLikeCountAvg", "instaCommentCountAvg")
-
-
-def start_with_state_partitions(writer, spark: SparkSession,
-                                state_partitions: int | None) -> StreamingQuery:
-    """Start a query whose state is split into ``state_partitions`` parts.
-
-    The number of state partitions is fixed when a query first starts (it is
-    the session's shuffle partition count then) and kept in the checkpoint. A
-    running query works on its own copy of the session settings, so the
-    setting is restored right after the start.
-    """
-    if not state_partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
-
-
-def merge_into_current(updates: DataFrame, current_path: str) -> None:
-    """Replace the updated (company, week) rows of a compact table partitioned by week.
-
-    Updates carry absolute totals, so applying the same batch twice gives the
-    same table. The merged weeks are staged in a new folder first, so the
-    rewrite never reads the partitions it replaces.
-    """
-    spark = updates.sparkSession
-    keys = ["company", "week"]
-    weeks = updates.select("week").distinct()
-    try:
-        stored = spark.read.parquet(current_path).select(*ROLLUP_COLUMNS)
-    except AnalysisException:
-        merged = updates
-    else:
-        kept = (stored.join(weeks, "week", "left_semi")
-                .join(updates.select(*keys), keys, "left_anti"))
-        merged = kept.unionByName(updates)
-    staging = scratch_dir(spark, "weekly_engagement_merge")
-    files.write_table(merged, staging)
-    files.write_partitioned_parquet(spark.read.parquet(staging).select(*ROLLUP_COLUMNS),
-                                    current_path, ("week",), spread_by=("company",))
-
-
-def start_weekly_engagement(stream: DataFrame, log_path: str, checkpoint: str,
-                            available_now: bool = False, repeat_window: str = "1 day",
-                            state_partitions: int | None = None,
-                            current_path: str | None = None) -> StreamingQuery:
-    """Start the rollup; every batch's changed weeks go to ``log_path/batch_id=<n>``.
-
-    With ``current_path`` the changed weeks are also merged into a compact
-    table of the current rollup, whose reading cost does not grow with the
-    number of batches. ``state_partitions`` sizes the state for a new
-    checkpoint (default: the session's shuffle partitions); size it to the
-    state, not to one batch.
-    """
-
-    def log_batch(batch: DataFrame, batch_id: int) -> None:
-        files.write_partitioned_parquet(batch.withColumn("batch_id", F.lit(batch_id)),
-                                        log_path, ("batch_id",), spread_by=("company", "week"))
-        if current_path:
-            logged = (batch.sparkSession.read.parquet(log_path)
-                      .filter(F.col("batch_id") == batch_id).select(*ROLLUP_COLUMNS))
-            merge_into_current(logged, current_path)
-
-    writer = (weekly_engagement(stream, repeat_window).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(log_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_state_partitions(writer, stream.sparkSession, state_partitions)
-
-
-def read_current(spark: SparkSession, current_path: str) -> DataFrame:
-    """The compact current rollup kept with ``current_path``."""
-    return spark.read.parquet(current_path).select(*ROLLUP_COLUMNS)
+def start_post_store(stream: DataFrame, store: str, checkpoint: str,
+                     available_now: bool = False) -> StreamingQuery:
+    """Add every micro-batch of posts to ``store``; with ``available_now`` stop when all are read."""
 
+    def add(batch: DataFrame, number: int) -> None:
+        incremental.add_batch(batch, store, str(number))
 
-def current_weekly_engagement(spark: SparkSession, log_path: str) -> DataFrame:
-    """The latest logged row of every (company, week)."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("company", "week").agg(
-        F.max_by(F.struct(*ROLLUP_COLUMNS[2:]), "batch_id").alias("r"))
-    return latest.select("company", "week", "r.*")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmarket.operators import columns
 from postmarket.schemas import TWEETS
 from postmarket.session import scratch_dir
-from postmarket.sources import files
+from postmarket.sources import files, tables
 
 
 def _local(spark, name):
@@ -38,9 +39,7 @@ def test_company_csv_scan_handles_bom_crlf_quotes_and_nulls(spark):
         os.makedirs(os.path.join(root, company))
         with open(os.path.join(root, company, "export.csv"), "w", encoding="utf-8", newline="") as fh:
             fh.write("\r\n".join(lines) + "\r\n")
-    df = files.read_company_csv_layouts(
-        spark, [os.path.join(root, "acme", "*.csv"), os.path.join(root, "globex", "*.csv")],
-        T_TWEETS, multiline=True)
+    df = files.read_company_csv(spark, os.path.join(root, "*", "*.csv"), T_TWEETS)
     got = {r.tweet_id: r for r in df.collect()}
     assert set(got) == {11, 12, 13, 14, 21}
     assert got[13].view_count == 19345 and got[14].view_count is None
@@ -91,3 +90,27 @@ def test_column_helpers(spark):
     filled = columns.fill_missing_counts(df, ["c"]).first()
     assert filled.c == 0
     assert columns.week_slice(df.withColumn("week", F.to_date("week")), "2023-01-02").count() == 1
+
+
+def test_exports_find_columns_per_file_and_name_a_missing_one(spark):
+    root = _local(spark, "headers")
+    # Made-up bars for the test: two files of one company with other column orders.
+    texts = {"a.csv": "Date,Close,Volume\n2023-01-02,1.5,10\n",
+             "b.csv": "note,Volume,Date,Close\n\"x, \"\"y\"\"\nz\",20,2023-01-03,2.5\n"}
+    os.makedirs(os.path.join(root, "company=acme"))
+    for name, text in texts.items():
+        with open(os.path.join(root, "company=acme", name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    wanted = T.StructType([T.StructField("Close", T.DoubleType()), T.StructField("Volume", T.LongType())])
+    got = files.read_company_csv(spark, f"{root}/company=*", wanted)
+    assert sorted(map(tuple, got.collect())) == [("acme", 1.5, 10), ("acme", 2.5, 20)]
+    with pytest.raises(ValueError, match="Open"):
+        files.read_company_csv(spark, f"{root}/company=*", wanted.add("Open", T.DoubleType()))
+
+
+def test_a_table_without_a_declared_column_is_an_error(spark, odd_dir):
+    root = _local(spark, "narrow")
+    spark.read.parquet(f"{odd_dir}/instagram_posts.parquet").drop("likesCount").write.parquet(
+        f"{root}/instagram_posts.parquet")
+    with pytest.raises(ValueError, match="likesCount"):
+        tables.instagram_posts(spark, root)
