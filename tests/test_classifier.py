@@ -146,3 +146,12 @@ def test_models_are_one_table_and_use_all_14_features(spark, odd_dir, tmp_path):
     assert not list((tmp_path / "out" / "models").glob("*=*"))
     for r in result.collect():
         assert 0 <= r.correct <= r.test_rows and r.accuracy == 100 * r.correct // r.test_rows
+
+
+def test_trained_models_cover_every_company_of_the_split(spark, tiny_dir):
+    trained = {r.company: r for r in classifier.train_classifier(spark, tiny_dir).collect()}
+    split = classifier.train_test_split(spark, tiny_dir).where("split = 'train'")
+    assert {r["company"]: r["count"] for r in split.groupBy("company").count().collect()} == {
+        company: r.train_rows for company, r in trained.items()}
+    assert {(r.n_features, r.n_hidden, r.n_classes) for r in trained.values()} == {(4, 25, 2)}
+    assert all(50 <= r.train_accuracy <= 100 for r in trained.values())
