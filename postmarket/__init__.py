@@ -13,7 +13,7 @@ Layout:
 * ``functions`` -- column expressions: post days, week keys, market moves, flags
 * ``operators`` -- DataFrame -> DataFrame building blocks (posts, market, daily, features, quality, model)
 * ``plans``     -- named queries and end-to-end jobs over a folder of tables
-* ``streaming`` -- Structured Streaming versions of the weekly rollup and the daily match
+* ``streaming`` -- Structured Streaming intake of collected posts
 """
 
 __all__ = ["session"]

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import argparse
 
-from postmarket.plans import classifier, daily, ingest, jobs, posts, quality, seasonal, weekly
+from postmarket.plans import (classifier, daily, ingest, jobs, posts, quality, seasonal, studies,
+                              weekly)
 from postmarket.session import build_session
 
 # Jobs that write their own outputs into --out-dir.
@@ -26,6 +27,8 @@ WRITING_JOBS = {
     "classifier_job": classifier.classifier_job,
     "label_accuracy": classifier.label_accuracy,
     "classifier_all_platforms": classifier.classifier_all_platforms,
+    "classifier_twitter_instagram": classifier.classifier_twitter_instagram,
+    "forecast_job": classifier.forecast_job,
 }
 
 # Queries whose result table is written to --out-dir/result.
@@ -41,8 +44,9 @@ TABLE_QUERIES = {
                  "above_average_count", "bar_moves", "market_summary", "daily_post_market",
                  "daily_top_post_market"]),
         (seasonal, ["seasonal_engagement", "year_week_engagement", "seasonal_stock_profile",
-                    "seasonal_volume_flag", "seasonal_features", "year_week_features",
-                    "platform_coverage"]),
+                    "seasonal_volume_flag", "seasonal_features", "tiktok_seasonal_features",
+                    "year_week_features", "platform_coverage"]),
+        (studies, ["post_event_study", "engagement_market_correlation", "bar_gaps"]),
         (quality, ["post_validation", "duplicate_posts", "late_post_audit", "bar_validation",
                    "engagement_quantiles_approx"]),
         (posts, ["latest_post_date", "posts_oldest_first", "posts_newest_first", "post_sequence",

@@ -1 +1 @@
-"""Structured Streaming versions of the weekly rollup and the above-average post matches."""
+"""Structured Streaming intake of collected posts."""
