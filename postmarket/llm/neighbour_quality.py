@@ -32,6 +32,8 @@ from postmarket.llm.labelled import held_out, training_texts
 DIMENSIONS = 64
 MAX_NEIGHBOURS = 4096
 VOTERS = 24
+# Texts whose terms and cosines are held at once; a block takes about 20 MB.
+BLOCK_TEXTS = 256
 GOOD_ENOUGH = 0.7
 
 
@@ -92,21 +94,23 @@ class NeighbourModel:
     labels: np.ndarray
 
     def score(self, texts: Iterable[bytes | None]) -> np.ndarray:
-        terms = term_matrix(texts)
+        texts = list(texts)
+        blocks = [self._block_scores(term_matrix(texts[start:start + BLOCK_TEXTS]))
+                  for start in range(0, len(texts), BLOCK_TEXTS)]
+        return np.concatenate(blocks) if blocks else np.zeros(0)
+
+    def _block_scores(self, terms: np.ndarray) -> np.ndarray:
         if not len(self.vectors):
             return np.full(len(terms), 0.5)
-        scores = np.zeros(len(terms))
         share = np.clip(self.labels.mean(), 1e-3, 1 - 1e-3)
         balance = np.where(self.labels == 1, 0.5 / share, 0.5 / (1 - share))
         k = min(VOTERS, len(self.vectors))
-        for start in range(0, len(terms), 512):
-            block = terms[start:start + 512]
-            cosine = unit_rows((block * self.spread) @ self.basis) @ self.vectors.T
-            near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-            similar = np.take_along_axis(cosine, near, axis=1)
-            # Distances shrink among near neighbours, so votes go by inverse distance.
-            votes = balance[near] / (1.01 - similar)
-            scores[start:start + 512] = (votes * self.labels[near]).sum(1) / votes.sum(1)
+        cosine = unit_rows((terms * self.spread) @ self.basis) @ self.vectors.T
+        near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+        similar = np.take_along_axis(cosine, near, axis=1)
+        # Distances shrink among near neighbours, so votes go by inverse distance.
+        votes = balance[near] / (1.01 - similar)
+        scores = (votes * self.labels[near]).sum(1) / votes.sum(1)
         scores[~terms.any(axis=1)] = 0.0
         return scores
 
