@@ -53,9 +53,10 @@ def _described(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("n long, digest binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(data) for data in texts]
-        return pd.DataFrame({"n": [len(s) for s in sets], "digest": [
-            hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]})
+        # One set at a time: only its size and digest stay in memory.
+        found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest())
+                 for s in map(shingle_set, texts)]
+        return pd.DataFrame(found, columns=["n", "digest"])
 
     found = docs.select("doc_id", describe(F.col("text").cast("binary")).alias("set"))
     return stored(found.select("doc_id", "set.*"), "shingle-sets")
