@@ -44,6 +44,8 @@ SIMILAR, OF = 4, 5
 # Shingles that a task gathers before it sends them, and about how many a hash range holds.
 BLOCK_SHINGLES = 1 << 20
 RANGE_SHINGLES = 1 << 21
+# Texts whose sets a task holds at once when it writes them out.
+SETS_AT_ONCE = 256
 BLOCK_COLUMNS = ["block", "range", "high", "low", "owners", "ids", "nobody"]
 SEVERAL = 0xFFFFFFFF  # stands for the owners of a shingle that its block has more than once
 
@@ -62,6 +64,15 @@ def _described(docs: DataFrame) -> DataFrame:
     return stored(found.select("doc_id", "set.*"), "shingle-sets")
 
 
+def _as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``id, shingles`` of each text, a few at a time, as sets take more room than their texts."""
+    for batch in batches:
+        for start in range(0, len(batch), SETS_AT_ONCE):
+            part = batch.iloc[start:start + SETS_AT_ONCE]
+            yield pd.DataFrame({"id": part["id"].to_numpy(), "shingles": [
+                shingle_set(data).view(np.int64) for data in part["data"]]})
+
+
 def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
     """``doc_id, shared``: how many of a document's shingles other documents have too.
 
@@ -253,12 +264,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     hopeful = stored(
         classes.join(shared, classes.id == shared.doc_id)
         .where(OF * F.col("shared") >= SIMILAR * F.col("n")).select("id", "digest"), "hopeful")
-    as_shingles = F.pandas_udf(lambda texts: pd.Series([
-        shingle_set(data).view(np.int64) for data in texts]), "array<long>")
     sets = stored(
-        docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"))
-        .join(hopeful.select("id"), "id")
-        .select("id", as_shingles("data").alias("shingles"))
+        docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("data"))
+        .join(hopeful.select("id"), "id").mapInPandas(_as_sets, "id long, shingles array<long>")
         .dropDuplicates(["id"]).withColumn("n", F.size("shingles")), "hopeful-sets")
     components = _links(sets)
     grouped = classes.join(components, "id", "left").select(
