@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmarket.session import scratch_dir
+from postmarket.session import ANY_FILE_AGE, scratch_dir
 
 # Characters that do not count when texts are compared.
 WHITE_SPACE = " \n\t\r\v\f"
@@ -51,7 +51,8 @@ def update_store(spark: SparkSession, documents: str, store: str) -> None:
     """Takes the files that are new under ``documents`` into the store's fingerprints and state."""
     schema = spark.read.parquet(documents).schema
     # Streams refuse the path of a single file but take a pattern that matches it or a folder.
-    source = spark.readStream.schema(schema).parquet(f"{documents[:-1]}[{documents[-1]}]")
+    source = (spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+              .parquet(f"{documents[:-1]}[{documents[-1]}]"))
     fingerprints = source.select(
         "doc_id",
         F.coalesce(F.char_length("text"), F.lit(0)).alias("chars"),
@@ -66,6 +67,7 @@ def update_store(spark: SparkSession, documents: str, store: str) -> None:
         spark.conf.set(name, value)
     try:
         groups = (spark.readStream.schema(spark.read.parquet(f"{store}/fingerprints").schema)
+                  .option("maxFileAge", ANY_FILE_AGE)
                   .parquet(f"{store}/fingerprints")
                   .groupBy("digest")
                   .agg(F.count("*").alias("group_size"),

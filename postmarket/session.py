@@ -27,6 +27,10 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# ``maxFileAge`` of file streams. By default a restarted stream skips, without an error, new
+# files that are a week older than the newest one it has read, such as copied archives.
+ANY_FILE_AGE = "365000d"
+
 
 def build_session(master: str | None = None, app_name: str = "postmarket",
                   shuffle_partitions: int | None = None,

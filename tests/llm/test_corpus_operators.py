@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -165,6 +166,19 @@ def test_exact_duplicates_take_in_later_files(spark, tmp_path):
     assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {(1, 3, 3), (2, 3, 3), (3, 3, 3)}
 
 
+def test_exact_duplicates_take_in_old_files_that_arrive_later(spark, tmp_path):
+    source, store = tmp_path / "documents.parquet", str(tmp_path / "store")
+    for days, row in ((0, (1, "a b")), (30, (2, "ab")), (20000, (3, "a  b"))):
+        before = set(source.glob("*.parquet"))
+        spark.createDataFrame([row], "doc_id long, text string").coalesce(1) \
+            .write.mode("append").parquet(str(source))
+        for file in set(source.glob("*.parquet")) - before:
+            os.utime(file, (time.time() - days * 86400,) * 2)
+        exact_dedup.update_store(spark, str(source), store)
+    found = exact_dedup.duplicates(spark, str(source), store).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {(1, 3, 3), (2, 3, 3), (3, 3, 3)}
+
+
 def test_shards_are_even_and_keep_groups_together(spark, data_dir, empty_dir):
     rows = sharding.sharded_documents(spark, data_dir).collect()
     slots = defaultdict(list)
