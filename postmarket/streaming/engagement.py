@@ -17,12 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postmarket.operators import incremental
 from postmarket.schemas import INSTAGRAM_POSTS
+from postmarket.session import ANY_FILE_AGE
 
 
 def read_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Instagram post files of a folder as a stream, oldest file first."""
     return (spark.readStream.schema(INSTAGRAM_POSTS)
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", ANY_FILE_AGE)
             .parquet(folder))
 
 

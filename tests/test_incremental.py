@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 from pyspark.sql import Row
 
@@ -59,7 +60,10 @@ def test_stream_resumes_counts_older_files_and_moves_matches_with_the_means(spar
              Close=11.0, AdjClose=11.0, Volume=100)], schemas.STOCK_BARS)
 
     def arrive(rows, scraped):
+        before = set(glob.glob(f"{base}/in/*.parquet"))
         _posts(spark, rows, scraped).write.mode("append").parquet(f"{base}/in")
+        for file in set(glob.glob(f"{base}/in/*.parquet")) - before:
+            os.utime(file, (scraped.timestamp(),) * 2)
         engagement.start_post_store(engagement.read_post_stream(spark, f"{base}/in"), f"{base}/store",
                                     f"{base}/checkpoint", available_now=True).awaitTermination()
         return [r.id for r in incremental.read_top_posts(spark, f"{base}/store", bars).collect()]
