@@ -1,8 +1,11 @@
 """Quality scores by similarity-weighted votes of labelled neighbours.
 
-A text becomes a vector of term weights. The terms describe its surface in any
-language: pairs of neighbouring character kinds (letters by case, digits, white
-space, each punctuation mark), and words or lines that repeat earlier ones. A
+A text becomes a vector of term weights of three groups, which count alike. Its
+words, and all runs of three letters, say what it is about and whether these are
+words at all; both are hashed, so no vocabulary bounds them. The third group
+describes its surface in any language: pairs of neighbouring character kinds
+(letters by case, digits, white space, each punctuation mark), and words or lines
+that repeat earlier ones. Terms weigh more the fewer labelled texts have them. A
 truncated singular value decomposition of the labelled sample's terms gives the
 latent space; every text is projected into it and compared by exact cosine, in
 blocks, with all broadcast neighbours. The nearest ones vote with their labels,
@@ -19,6 +22,7 @@ every score is 0.5. Repeated rows get equal scores.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -32,7 +36,7 @@ from postmarket.llm.labelled import held_out, training_texts
 DIMENSIONS = 64
 MAX_NEIGHBOURS = 4096
 VOTERS = 24
-# Texts whose terms and cosines are held at once; a block takes about 20 MB.
+# Texts whose terms and cosines are held at once; a block takes about 30 MB.
 BLOCK_TEXTS = 256
 GOOD_ENOUGH = 0.7
 
@@ -50,7 +54,19 @@ def _byte_kinds() -> np.ndarray:
 
 KINDS = _byte_kinds()
 N_KINDS = int(KINDS.max()) + 1
-N_TERMS = N_KINDS * N_KINDS + 4
+N_PAIRS = N_KINDS * N_KINDS
+HASHED = 4096  # places for words, and as many for runs of letters
+SURFACE = slice(0, N_PAIRS + 4)
+WORDS = slice(SURFACE.stop, SURFACE.stop + HASHED)
+LETTERS = slice(WORDS.stop, WORDS.stop + HASHED)
+N_TERMS = LETTERS.stop
+
+
+def letter_runs(data: bytes) -> np.ndarray:
+    """The hashed place of every three neighbouring bytes."""
+    codes = np.frombuffer(data, np.uint8).astype(np.uint32)
+    runs = (codes[:-2] << 16) | (codes[1:-1] << 8) | codes[2:]
+    return (runs * np.uint32(2654435761)) >> np.uint32(20)
 
 
 def term_weights(data: bytes) -> np.ndarray:
@@ -59,18 +75,25 @@ def term_weights(data: bytes) -> np.ndarray:
     if not data:
         return weights
     kinds = KINDS[np.frombuffer(data, np.uint8)]
-    pairs = np.bincount(kinds[:-1] * N_KINDS + kinds[1:], minlength=N_KINDS * N_KINDS)
-    weights[:-4] = pairs / max(1, len(data) - 1)
+    pairs = np.bincount(kinds[:-1] * N_KINDS + kinds[1:], minlength=N_PAIRS)
+    weights[:N_PAIRS] = pairs / max(1, len(data) - 1)
     words = data.split()
     if words:
         following = list(zip(words, words[1:]))
         lines = data.split(b"\n")
-        weights[-4:] = (
+        weights[N_PAIRS:SURFACE.stop] = (
             sum(a == b for a, b in following) / len(words),
             1 - len(set(following)) / max(1, len(following)),
             1 - len(set(words)) / len(words),
             1 - len(set(lines)) / len(lines),
         )
+    small = data.lower()
+    words = small.split()
+    if words:
+        places = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % HASHED
+        weights[WORDS] = np.bincount(places, minlength=HASHED) / len(words)
+    if len(small) > 2:
+        weights[LETTERS] = np.bincount(letter_runs(small), minlength=HASHED) / (len(small) - 2)
     return np.sqrt(weights)
 
 
@@ -84,12 +107,22 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, length, out=np.zeros_like(matrix), where=length > 0)
 
 
+def main_directions(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The first right singular vectors, as columns, by subspace iteration."""
+    width = min(count + 16, *matrix.shape)
+    found = np.random.default_rng(0).standard_normal((matrix.shape[1], width), np.float32)
+    for _ in range(8 if width else 0):
+        found = np.linalg.qr(matrix.T @ (matrix @ found))[0]
+    # The directions within the subspace, longest first.
+    _, _, turned = np.linalg.svd(matrix @ found, full_matrices=False)
+    return (found @ turned.T)[:, :count]
+
+
 @dataclass
 class NeighbourModel:
     """Labelled neighbours in latent space, and how texts get there."""
 
-    spread: np.ndarray      # weight of each term
-    basis: np.ndarray       # terms by latent dimensions
+    basis: np.ndarray       # weighted terms by latent dimensions
     vectors: np.ndarray     # neighbours, unit length
     labels: np.ndarray
 
@@ -105,7 +138,7 @@ class NeighbourModel:
         share = np.clip(self.labels.mean(), 1e-3, 1 - 1e-3)
         balance = np.where(self.labels == 1, 0.5 / share, 0.5 / (1 - share))
         k = min(VOTERS, len(self.vectors))
-        cosine = unit_rows((terms * self.spread) @ self.basis) @ self.vectors.T
+        cosine = unit_rows(terms @ self.basis) @ self.vectors.T
         near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         similar = np.take_along_axis(cosine, near, axis=1)
         # Distances shrink among near neighbours, so votes go by inverse distance.
@@ -122,9 +155,13 @@ def fit(terms: np.ndarray, labels: Iterable[int]) -> NeighbourModel:
     seen = (terms > 0).sum(axis=0)
     spread = np.where(seen, np.log1p(len(terms) / np.maximum(seen, 1)), 0).astype(np.float32)
     weighted = terms * spread
-    values, directions = np.linalg.eigh(weighted.T @ weighted)
-    basis = directions[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
-    return NeighbourModel(spread, basis, unit_rows(weighted @ basis), labels)
+    for group in (SURFACE, WORDS, LETTERS):
+        length = np.sqrt(np.square(weighted[:, group]).sum() / max(1, len(terms)))
+        if length > 0:
+            weighted[:, group] /= length
+            spread[group] /= length
+    directions = main_directions(weighted, DIMENSIONS)
+    return NeighbourModel(spread[:, None] * directions, unit_rows(weighted @ directions), labels)
 
 
 def learn(docs: DataFrame, labels: DataFrame, label: str = "quality",
@@ -132,11 +169,14 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality",
     """Fits the model on a bounded sample of labelled rows outside the held-out fold."""
     half = max_neighbours // 2
     sample = training_texts(docs, labels, label, {0: half, 1: half})
-    terms_of = F.pandas_udf(lambda data: pd.Series([term_weights(text or b"").tobytes()
+    # Most terms are absent from a text, so the packed weights are small.
+    terms_of = F.pandas_udf(lambda data: pd.Series([zlib.compress(term_weights(text or b""), 1)
                                                     for text in data]), "binary")
     rows = sample.select("doc_id", "label", terms_of("data")).collect()
     rows.sort(key=lambda row: row[0])  # the same model however the rows were spread
-    terms = np.frombuffer(b"".join(row[2] for row in rows), np.float32).reshape(-1, N_TERMS)
+    terms = np.zeros((len(rows), N_TERMS), np.float32)
+    for place, row in enumerate(rows):
+        terms[place] = np.frombuffer(zlib.decompress(row[2]), np.float32)
     return fit(terms, [row[1] for row in rows])
 
 

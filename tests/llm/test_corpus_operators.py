@@ -268,6 +268,16 @@ def test_quality_neighbours_on_held_out_rows(spark, labelled):
     assert nothing.score([b"text"]).tolist() == [0.5]
 
 
+def test_quality_tells_words_apart_that_look_alike():
+    # Made-up junk: prose with other letters, so only its words differ.
+    letters = bytes.maketrans(b"abcdefghijklmnopqrstuvwxyz", b"qwfpgjluyarstdhneiozxcvbkm")
+    good = [prose(k, 80).encode() for k in range(200)]
+    junk = [text.translate(letters) for text in good]
+    model = neighbour_quality.fit(neighbour_quality.term_matrix(good[:150] + junk[:150]),
+                                  [1] * 150 + [0] * 150)
+    assert min(model.score(good[150:])) > 0.7 and max(model.score(junk[150:])) < 0.3
+
+
 def test_toxicity_on_held_out_rows(labelled):
     docs, labels = labelled
     scored = toxicity.with_toxicity(docs, toxicity.learn(docs, labels))
