@@ -19,8 +19,9 @@ The Jaccard distance is a metric, and the join uses it as one, in three steps.
 Whole documents as pivots of the whole space would not divide it: unrelated texts
 share no shingle and are all at distance 1, so every window would hold every text.
 
-Texts without words have an empty set and no partners. Rows that repeat an id
-share its component; a row without an id takes the component of an equal set.
+Texts without words have an empty set and no partners. Rows are told apart by id
+and text, so rows that repeat an id with other texts each have their own partners.
+A component is named by its smallest id; rows without an id can belong to it too.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -50,18 +51,26 @@ BLOCK_COLUMNS = ["block", "range", "high", "low", "owners", "ids", "nobody"]
 SEVERAL = 0xFFFFFFFF  # stands for the owners of a shingle that its block has more than once
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _described(docs: DataFrame) -> DataFrame:
-    """``doc_id, n, digest``: the size of each set and a digest that equal sets share."""
+    """``doc_id, row_key, n, digest``: each set's size and a digest that equal sets share."""
 
     @F.pandas_udf("n long, digest binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
         # One set at a time: only its size and digest stay in memory.
-        found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                 for s in map(shingle_set, texts)]
+        found = [(len(s), _digest(s)) for s in map(shingle_set, texts)]
         return pd.DataFrame(found, columns=["n", "digest"])
 
-    found = docs.select("doc_id", describe(F.col("text").cast("binary")).alias("set"))
-    return stored(found.select("doc_id", "set.*"), "shingle-sets")
+    found = docs.select("doc_id", _row_key().alias("row_key"),
+                        describe(F.col("text").cast("binary")).alias("set"))
+    return stored(found.select("doc_id", "row_key", "set.*"), "shingle-sets")
 
 
 def _as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,12 +78,15 @@ def _as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), SETS_AT_ONCE):
             part = batch.iloc[start:start + SETS_AT_ONCE]
-            yield pd.DataFrame({"id": part["id"].to_numpy(), "shingles": [
-                shingle_set(data).view(np.int64) for data in part["data"]]})
+            sets = [shingle_set(data) for data in part["data"]]
+            # Another text with the same row key by chance is left out.
+            own = [_digest(s) == bytes(digest) for s, digest in zip(sets, part["digest"])]
+            yield pd.DataFrame({"id": part["id"].to_numpy()[own], "shingles": [
+                s.view(np.int64) for s, fits in zip(sets, own) if fits]})
 
 
 def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
-    """``doc_id, shared``: how many of a document's shingles other documents have too.
+    """``row_key, shared``: how many of a document's shingles other documents have too.
 
     A shingle is told apart by its hash range and 40 further bits, so about two in
     a million seem shared by chance. That can only let a document through to the
@@ -104,25 +116,24 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
             for start, end in zip(cuts, cuts[1:]):
                 part = hashes[start:end] << np.uint64(bits) if bits else hashes[start:end]
                 owned, local = np.unique(owners[start:end], return_inverse=True)
-                known = [ids[k] if k != SEVERAL else -1 for k in owned]
                 # The owners' places in the block's short list, and whether the last is nobody's.
                 rows.append((number, int(ranges[start]), (part >> np.uint64(32)).astype(np.uint32).tobytes(),
                              (part >> np.uint64(24)).astype(np.uint8).tobytes(),
                              local.astype(np.uint16 if len(owned) < 1 << 16 else np.uint32).tobytes(),
-                             np.array(known, np.int64).tobytes(),
+                             owned.tobytes(),
                              bool(owned[-1] == SEVERAL)))
-            counted = np.flatnonzero(here)
-            if len(counted):
-                rows.append((number, int(ranges[0]), None, here[counted].astype(np.int64).tobytes(), None,
-                             np.array([ids[k] for k in counted], np.int64).tobytes(), False))
+            # The row keys are long and do not compress, so they are sent once a block.
+            rows.append((number, int(ranges[0]), None, here.astype(np.int64).tobytes(),
+                         np.array(ids, np.int64).tobytes(),
+                         np.arange(len(sets), dtype=np.uint32).tobytes(), False))
             return pd.DataFrame(rows, columns=BLOCK_COLUMNS)
 
         size = 0
         for batch in batches:
-            for doc_id, data in zip(batch["doc_id"], batch["data"]):
+            for row_key, data in zip(batch["row_key"], batch["data"]):
                 found = shingle_set(data)
                 if len(found):
-                    ids.append(int(doc_id))
+                    ids.append(int(row_key))
                     sets.append(found)
                     size += len(found)
                 if size >= BLOCK_SHINGLES:
@@ -135,7 +146,7 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
         back = []
         packed = blocks[blocks["high"].notna()]
         for row in blocks[blocks["high"].isna()].itertuples():
-            back.append((row.block, row.ids, row.low))
+            back.append((row.block, row.ids, row.low, row.owners))
         if len(packed):
             keys = ((np.frombuffer(b"".join(packed["high"]), np.uint32).astype(np.uint64)
                      << np.uint64(8)) | np.frombuffer(b"".join(packed["low"]), np.uint8))
@@ -145,30 +156,31 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
             twice[order] = np.append(same, False) | np.insert(same, 0, False)
             start = 0
             for row in packed.itertuples():
-                size, own = len(row.low), np.frombuffer(row.ids, np.int64)
+                size, own = len(row.low), np.frombuffer(row.ids, np.uint32)
                 kind = np.uint16 if len(row.owners) == 2 * size else np.uint32
                 owners = np.frombuffer(row.owners, kind)[twice[start:start + size]]
                 found = np.bincount(owners, minlength=len(own))
                 if row.nobody:
                     found[-1] = 0
                 some = np.flatnonzero(found)
-                back.append((row.block, own[some].tobytes(), found[some].astype(np.int64).tobytes()))
+                back.append((row.block, own[some].tobytes(), found[some].astype(np.int64).tobytes(),
+                             None))
                 start += size
-        return pd.DataFrame(back, columns=["block", "ids", "shared"])
+        return pd.DataFrame(back, columns=["block", "ids", "shared", "keys"])
 
     def add_up(parts: pd.DataFrame) -> pd.DataFrame:
         """The counts of one block's documents over all ranges."""
-        ids, place = np.unique(np.frombuffer(b"".join(parts["ids"]), np.int64), return_inverse=True)
-        shared = np.bincount(place, np.frombuffer(b"".join(parts["shared"]), np.int64), len(ids))
-        return pd.DataFrame({"doc_id": ids, "shared": shared.astype(np.int64)})
+        keys = np.frombuffer(parts["keys"].dropna().iloc[0], np.int64)
+        places = np.frombuffer(b"".join(parts["ids"]), np.uint32)
+        shared = np.bincount(places, np.frombuffer(b"".join(parts["shared"]), np.int64), len(keys))
+        return pd.DataFrame({"row_key": keys, "shared": shared.astype(np.int64)})
 
-    blocks = (docs.where("doc_id IS NOT NULL")
-              .select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data"))
+    blocks = (docs.select(_row_key().alias("row_key"), F.col("text").cast("binary").alias("data"))
               .mapInPandas(send, "block long, range long, high binary, low binary, owners binary, "
                                  "ids binary, nobody boolean"))
-    return (blocks.groupBy("range").applyInPandas(count, "block long, ids binary, shared binary")
-            .groupBy("block").applyInPandas(add_up, "doc_id long, shared long")
-            .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+    return (blocks.groupBy("range").applyInPandas(count, "block long, ids binary, shared binary, keys binary")
+            .groupBy("block").applyInPandas(add_up, "row_key long, shared long")
+            .groupBy("row_key").agg(F.sum("shared").alias("shared")))
 
 
 def _regions(sets: DataFrame) -> DataFrame:
@@ -253,34 +265,62 @@ def _links(sets: DataFrame) -> DataFrame:
     return components
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text, ...)."""
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id, row_key, n, stays`` for every row; ``stays`` is the first row of its component.
+
+    The row with the smallest id is first, rows without an id come last. It is null for
+    texts without words.
+    """
     described = _described(docs)
     total = described.agg(F.sum("n")).first()[0] or 0
-    # The smallest id of equal sets stands for them all.
-    classes = (described.where("n > 0").groupBy("digest")
-               .agg(F.min("doc_id").alias("id"), F.first("n").alias("n")))
+    # One row of equal sets stands for them all.
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    classes = stored(described.where("n > 0").groupBy("digest")
+                     .agg(F.min(first).alias("stays"), F.first("n").alias("n"))
+                     .withColumn("id", F.monotonically_increasing_id()), "classes")
     shared = _shared_counts(docs, total)
     hopeful = stored(
-        classes.join(shared, classes.id == shared.doc_id)
-        .where(OF * F.col("shared") >= SIMILAR * F.col("n")).select("id", "digest"), "hopeful")
+        classes.join(shared, classes.stays.row_key == shared.row_key)
+        .where(OF * F.col("shared") >= SIMILAR * F.col("n")).select("id", "digest", "row_key"),
+        "hopeful")
     sets = stored(
-        docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("data"))
-        .join(hopeful.select("id"), "id").mapInPandas(_as_sets, "id long, shingles array<long>")
+        docs.select(_row_key().alias("row_key"), F.col("text").cast("binary").alias("data"))
+        .join(hopeful, "row_key").select("id", "digest", "data")
+        .mapInPandas(_as_sets, "id long, shingles array<long>")
         .dropDuplicates(["id"]).withColumn("n", F.size("shingles")), "hopeful-sets")
     components = _links(sets)
-    grouped = classes.join(components, "id", "left").select(
-        "digest", F.coalesce("component", "id").alias("component"))
-    return described.join(grouped, "digest", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.coalesce("component", "doc_id").alias("component_id"))
+    firsts = (components.join(classes, "id").groupBy("component")
+              .agg(F.min("stays").alias("first_of_all")))
+    grouped = (classes.join(components.join(firsts, "component"), "id", "left")
+               .select("digest", F.coalesce("first_of_all", "stays").alias("stays")))
+    return described.join(grouped, "digest", "left").select("doc_id", "row_key", "n", "stays")
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text, ...)."""
+    return _grouped(docs).select("doc_id", F.col("n").alias("n_shingles"),
+                                 F.coalesce("stays.doc_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group of similar ones, columns unchanged."""
-    groups = similar_documents(docs.select("doc_id", "text"))
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(stored(dropped, "similar"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of similar ones, that with the smallest id, columns unchanged."""
+    key = ["doc_id", "row_key"]
+    stays = F.col("row_key").eqNullSafe(F.col("stays.row_key")) & F.col("doc_id").eqNullSafe(
+        F.col("stays.doc_id"))
+    marked = stored(_grouped(docs.select("doc_id", "text")).where("n > 0")
+                    .groupBy(*key, stays.alias("stays")).agg(F.count("*").alias("times"))
+                    .where("NOT stays OR times > 1"), "similar")
+    keyed = docs.withColumn("row_key", _row_key())
+
+    def same(rows: DataFrame) -> Column:
+        return (keyed.row_key == rows.row_key) & keyed.doc_id.eqNullSafe(rows.doc_id)
+
+    kept = keyed.join(marked, same(marked), "left_anti")
+    # Of rows that repeat both id and text, one stays.
+    repeated = marked.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, same(repeated), "left_semi").dropDuplicates(key))
+    return kept.select(docs.columns)
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

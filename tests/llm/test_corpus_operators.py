@@ -233,6 +233,23 @@ def test_similar_documents_equal_all_pairs(spark, docs, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_similar_documents_with_repeated_and_missing_ids(spark):
+    def near(seed):
+        return prose(seed, 200).replace(" ", " changed ", 1)
+
+    one, two, three, four = (prose(seed, 200) for seed in (21, 22, 23, 24))
+    rows = [(1, one), (1, two), (1, three), (5, near(21)), (6, near(22)), (7, near(23)),
+            (8, four), (8, four), (8, near(24)), (None, four),
+            (None, prose(25, 200)), (None, near(25)), (9, ""), (9, None), (10, prose(26, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {(r.doc_id, r.component_id) for r in jaccard_join.similar_documents(docs).collect()}
+    assert got == {(1, 1), (5, 1), (6, 1), (7, 1), (8, 8), (None, 8), (None, None), (9, 9), (10, 10)}
+    kept = [tuple(r) for r in jaccard_join.one_of_each_group(docs).collect()]
+    assert len(kept) == 8
+    assert set(kept) >= {(1, one), (1, two), (1, three), (9, ""), (9, None), (10, prose(26, 200))}
+    assert [k for k, _ in kept].count(8) == 1 and [k for k, _ in kept].count(None) == 1
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Prose, junk made of signs, and prose with a made-up insult."""
