@@ -4,7 +4,8 @@ The features of a text are how densely it uses insulting words, how often those
 stand near a second-person word, the share of capitals, exclamation and question
 marks, and words disguised by digits or signs. The insult lexicon is learned: it
 holds word beginnings that are far commoner in texts labelled toxic than in
-others, so inflected and compound forms are found too. Boosted trees combine the
+others, so inflected and compound forms are found too; words of two or three letters
+enter it whole. Boosted trees combine the
 features, and isotonic regression on rows they have not seen turns their margin
 into a probability.
 
@@ -63,8 +64,11 @@ def words_of(text: str) -> list[str]:
 
 
 def beginnings(text: str) -> set[str]:
-    return {word[:n] for word in set(words_of(text))
-            for n in range(SHORTEST, min(LONGEST, len(word)) + 1)}
+    """What of a text may enter the lexicon: word beginnings, and short words as a whole."""
+    words = set(words_of(text))
+    short = {word for word in words if 1 < len(word) < SHORTEST and word.isalpha()}
+    return short | {word[:n] for word in words
+                    for n in range(SHORTEST, min(LONGEST, len(word)) + 1)}
 
 
 def text_features(text: str, lexicon: Mapping[str, float]) -> list[float]:

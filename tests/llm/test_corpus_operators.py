@@ -301,3 +301,11 @@ def test_toxicity_on_held_out_rows(labelled):
     assert scored.count() == docs.count()
     assert held_out_accuracy(scored, labels, "toxic", 0.3) > 0.95
     assert toxicity.with_toxicity(docs, toxicity.learn(docs, labels.limit(0))).count() == 402
+
+
+def test_short_insults_count_as_whole_words(spark):
+    # A made-up insult of three letters.
+    rows = [(k % 2, (prose(k, 20) + " zog" * (k % 2)).encode()) for k in range(40)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "label int, data binary"))
+    assert toxicity.text_features("a zog", lexicon)[0] == 0.5
+    assert toxicity.text_features("a zogolan", lexicon)[0] == 0
