@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import tempfile
@@ -16,9 +17,6 @@ import pytest
 
 from postmarket.session import build_session
 
-TABLE_NAMES = ("companies", "stock_bars", "instagram_posts", "tweets", "tiktok_posts",
-               "export_lines")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -50,10 +48,9 @@ def small_dir() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
