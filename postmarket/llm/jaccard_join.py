@@ -2,10 +2,10 @@
 
 The Jaccard distance is a metric, and the join uses it as one, in three steps.
 
-1. Texts with equal sets become one class. A class can only have a partner if 0.8
-   of its shingles occur in other texts. Each task sends its shingle hashes in
-   packed blocks, by hash range, and gets back how many of each document's are
-   shared. Most documents end here.
+1. Texts with equal sets become one class. A class can only have a partner if at most
+   a fifth of its shingles occur in no other text. Each task sends half of its shingle
+   hashes, those that are even, in packed blocks by hash range, and gets back how many
+   of each document's are found nowhere else. Most documents end here.
 2. For the others, pivots divide the space. A pivot is the set of one shingle: a
    document's nearest pivots are its own shingles, all others being at distance 1.
    Rare shingles come first, and a document is placed in the regions of so many of
@@ -13,8 +13,11 @@ The Jaccard distance is a metric, and the join uses it as one, in three steps.
 3. A region is joined recursively. A pivot document is compared with all others,
    which joins a group of near copies without comparing its pairs. Documents that
    are in one component already need no comparison, nor, by the triangle
-   inequality, do two whose distances to the pivot differ by more than 0.2. What is
-   left goes on with more pivots, until no region holds two components.
+   inequality, do two whose distances to the pivot differ by more than 0.2. A sketch
+   of each set, one bit for an odd number of shingles per part of the hash space,
+   gives a lower bound on how many shingles two sets differ in; only pairs that it
+   leaves are written and compared. What remains goes on with more pivots, until no
+   region holds two components.
 
 Whole documents as pivots of the whole space would not divide it: unrelated texts
 share no shingle and are all at distance 1, so every window would hold every text.
@@ -36,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from postmarket.llm.components import smallest_reachable, stored
+from postmarket.llm.components import match_split, possible_matches, smallest_reachable, stored
 from postmarket.llm.shingles import shingle_set
 
 # A similarity of 4/5 or more links two documents; whole numbers keep the test exact.
@@ -45,6 +48,9 @@ SIMILAR, OF = 4, 5
 # Shingles that a task gathers before it sends them, and about how many a hash range holds.
 BLOCK_SHINGLES = 1 << 20
 RANGE_SHINGLES = 1 << 21
+# Bits of a set's sketch, kept as so many 64-bit numbers.
+SKETCH_BITS = 9
+SKETCH_LONGS = (1 << SKETCH_BITS) // 64
 # Texts whose sets a task holds at once when it writes them out.
 SETS_AT_ONCE = 256
 BLOCK_COLUMNS = ["block", "range", "high", "low", "owners", "ids", "nobody"]
@@ -73,8 +79,18 @@ def _described(docs: DataFrame) -> DataFrame:
     return stored(found.select("doc_id", "row_key", "set.*"), "shingle-sets")
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each part of the hash space, whether the set has an odd number of shingles there.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    parts = np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64),
+                        minlength=1 << SKETCH_BITS)
+    return np.packbits((parts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``id, shingles`` of each text, a few at a time, as sets take more room than their texts."""
+    """``id, shingles, sketch`` of each text, a few at a time, as sets take more room than their texts."""
     for batch in batches:
         for start in range(0, len(batch), SETS_AT_ONCE):
             part = batch.iloc[start:start + SETS_AT_ONCE]
@@ -82,17 +98,18 @@ def _as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Another text with the same row key by chance is left out.
             own = [_digest(s) == bytes(digest) for s, digest in zip(sets, part["digest"])]
             yield pd.DataFrame({"id": part["id"].to_numpy()[own], "shingles": [
-                s.view(np.int64) for s, fits in zip(sets, own) if fits]})
+                s.view(np.int64) for s, fits in zip(sets, own) if fits],
+                "sketch": [sketch(s) for s, fits in zip(sets, own) if fits]})
 
 
-def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
-    """``row_key, shared``: how many of a document's shingles other documents have too.
+def _missing_counts(docs: DataFrame, total: int) -> DataFrame:
+    """``row_key, missing``: how many of a document's even shingles no other document has.
 
     A shingle is told apart by its hash range and 40 further bits, so about two in
     a million seem shared by chance. That can only let a document through to the
     exact steps.
     """
-    bits = max(0, (total // RANGE_SHINGLES).bit_length())
+    bits = max(0, (total // (2 * RANGE_SHINGLES)).bit_length())
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids: list[int] = []
@@ -123,7 +140,9 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
                              owned.tobytes(),
                              bool(owned[-1] == SEVERAL)))
             # The row keys are long and do not compress, so they are sent once a block.
-            rows.append((number, int(ranges[0]), None, here.astype(np.int64).tobytes(),
+            # Counts start below zero, at what has been sent; at the end they tell what is missing.
+            start = here - np.array([len(s) for s in sets])
+            rows.append((number, int(ranges[0]) if len(ranges) else 0, None, start.astype(np.int64).tobytes(),
                          np.array(ids, np.int64).tobytes(),
                          np.arange(len(sets), dtype=np.uint32).tobytes(), False))
             return pd.DataFrame(rows, columns=BLOCK_COLUMNS)
@@ -134,8 +153,8 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
                 found = shingle_set(data)
                 if len(found):
                     ids.append(int(row_key))
-                    sets.append(found)
-                    size += len(found)
+                    sets.append(found[found & np.uint64(1) == 0])
+                    size += len(sets[-1]) + 1
                 if size >= BLOCK_SHINGLES:
                     yield block()
                     ids, sets, size, number = [], [], 0, number + 1
@@ -173,18 +192,18 @@ def _shared_counts(docs: DataFrame, total: int) -> DataFrame:
         keys = np.frombuffer(parts["keys"].dropna().iloc[0], np.int64)
         places = np.frombuffer(b"".join(parts["ids"]), np.uint32)
         shared = np.bincount(places, np.frombuffer(b"".join(parts["shared"]), np.int64), len(keys))
-        return pd.DataFrame({"row_key": keys, "shared": shared.astype(np.int64)})
+        return pd.DataFrame({"row_key": keys, "missing": -shared.astype(np.int64)})
 
     blocks = (docs.select(_row_key().alias("row_key"), F.col("text").cast("binary").alias("data"))
               .mapInPandas(send, "block long, range long, high binary, low binary, owners binary, "
                                  "ids binary, nobody boolean"))
     return (blocks.groupBy("range").applyInPandas(count, "block long, ids binary, shared binary, keys binary")
-            .groupBy("block").applyInPandas(add_up, "row_key long, shared long")
-            .groupBy("row_key").agg(F.sum("shared").alias("shared")))
+            .groupBy("block").applyInPandas(add_up, "row_key long, missing long")
+            .groupBy("row_key").agg(F.min("missing").alias("missing")))
 
 
 def _regions(sets: DataFrame) -> DataFrame:
-    """``pivot, id, n, early, central``: each document in the regions of its rarest shingles.
+    """``pivot, id, n, sketch, early, central``: each document in the regions of its rarest shingles.
 
     Of two partners of unequal size, the smaller one meets the larger among the first
     n/9 + 1 of its shingles already; ``early`` marks these regions.
@@ -204,13 +223,16 @@ def _regions(sets: DataFrame) -> DataFrame:
     return (ordered.withColumn("places", places.cast("int")).where("places > 0")
             .select("id", "n", "central", "met",
                     F.posexplode(F.slice("met", 1, F.col("places"))).alias("place", "region"))
-            .select("region.pivot", "id", "n", early.alias("early"), "central"))
+            .select("region.pivot", "id", "n", early.alias("early"), "central")
+            .join(sets.select("id", "sketch"), "id"))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b, both, of``: the size of the intersection and of the union of each pair."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    one = possible_matches(sets, F.col("id"), pairs, F.col("a")).select(
+        F.col("id").alias("a"), F.col("shingles").alias("of_a"))
+    two = possible_matches(sets, F.col("id"), pairs, F.col("b")).select(
+        F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(one, "a").join(two, "b")
             .select("a", "b", both.alias("both"), F.size("of_a").alias("x"), F.size("of_b").alias("y"))
@@ -221,8 +243,9 @@ def _links(sets: DataFrame) -> DataFrame:
     """``id, component`` of the documents that have a partner, ids being the smallest reachable."""
     spark = sets.sparkSession
     regions = stored(_regions(sets).withColumn("distance", F.lit(None).cast("double")), "regions")
-    links = spark.createDataFrame([], "a long, b long")
-    components = spark.createDataFrame([], "id long, component long")
+    kept = ["pivot", "id", "n", "sketch", "early", "central"]
+    links = spark.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
+    components = spark.range(0).select("id", F.col("id").alias("component"))
     pivots = 1
     while not regions.isEmpty():
         placed = regions.join(components, "id", "left").withColumn(
@@ -236,30 +259,34 @@ def _links(sets: DataFrame) -> DataFrame:
                   .where(F.col("place") <= pivots)
                   .select("pivot", F.col("id").alias("p"), F.col("n").alias("p_n"), "place",
                           F.col("early").alias("p_early"), F.col("component").alias("p_component"),
-                          F.col("distance").alias("p_distance")))
+                          F.col("distance").alias("p_distance"), F.col("sketch").alias("p_sketch")))
         met = active.join(chosen, "pivot").where("id != p")
         # Sizes must be within 4/5 of each other, distances to an earlier pivot within 1/5.
         near = F.coalesce(F.abs(F.col("distance") - F.col("p_distance"))
                           <= (OF - SIMILAR) / OF + 1e-9, F.lit(True))
         in_time = (F.col("early") | (F.col("n") > F.col("p_n"))) & (
             F.col("p_early") | (F.col("n") < F.col("p_n")))
-        pairs = (met.where((F.col("component") != F.col("p_component")) & near & in_time
+        # Sets of a and b shingles that are alike differ in (a + b) / 9 at most.
+        differing = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("p_sketch")[k]))
+                         for k in range(SKETCH_LONGS)), F.lit(0))
+        alike = (OF + SIMILAR) * differing <= (OF - SIMILAR) * (F.col("n") + F.col("p_n"))
+        pairs = (met.where((F.col("component") != F.col("p_component")) & near & in_time & alike
                            & (OF * F.least("n", "p_n") >= SIMILAR * F.greatest("n", "p_n")))
                  .select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct())
-        compared = stored(_compared(pairs, sets), "compared")
+        compared = stored(_compared(stored(pairs, "pairs"), sets), "compared")
         found = compared.where(OF * F.col("both") >= SIMILAR * F.col("of")).select("a", "b")
         if not found.isEmpty():
             links = stored(links.union(found), "links")
             components = smallest_reachable(links)
         rest = active.join(chosen.select("pivot", F.col("p").alias("id")), ["pivot", "id"],
-                           "left_anti").select("pivot", "id", "n", "early", "central", "distance")
+                           "left_anti").select(*kept, "distance")
         if pivots == 1:
             # Distances to the region's first pivot document serve all later comparisons.
             known = compared.select("a", "b", (1 - F.col("both") / F.col("of")).alias("measured"))
             rest = (rest.join(chosen.select("pivot", "p"), "pivot")
                     .withColumn("a", F.least("id", "p")).withColumn("b", F.greatest("id", "p"))
                     .join(known, ["a", "b"], "left")
-                    .select("pivot", "id", "n", "early", "central", F.col("measured").alias("distance")))
+                    .select(*kept, F.col("measured").alias("distance")))
         regions = stored(rest, "regions")
         pivots *= 8
     return components
@@ -278,15 +305,16 @@ def _grouped(docs: DataFrame) -> DataFrame:
     classes = stored(described.where("n > 0").groupBy("digest")
                      .agg(F.min(first).alias("stays"), F.first("n").alias("n"))
                      .withColumn("id", F.monotonically_increasing_id()), "classes")
-    shared = _shared_counts(docs, total)
+    missing = _missing_counts(docs, total)
     hopeful = stored(
-        classes.join(shared, classes.stays.row_key == shared.row_key)
-        .where(OF * F.col("shared") >= SIMILAR * F.col("n")).select("id", "digest", "row_key"),
+        classes.join(missing, classes.stays.row_key == missing.row_key)
+        .where(OF * F.col("missing") <= (OF - SIMILAR) * F.col("n")).select("id", "digest", "row_key"),
         "hopeful")
+    texts = docs.select(_row_key().alias("row_key"), F.col("text").cast("binary").alias("data"))
     sets = stored(
-        docs.select(_row_key().alias("row_key"), F.col("text").cast("binary").alias("data"))
+        possible_matches(texts, F.col("row_key"), hopeful, F.col("row_key"))
         .join(hopeful, "row_key").select("id", "digest", "data")
-        .mapInPandas(_as_sets, "id long, shingles array<long>")
+        .mapInPandas(_as_sets, "id long, shingles array<long>, sketch array<long>")
         .dropDuplicates(["id"]).withColumn("n", F.size("shingles")), "hopeful-sets")
     components = _links(sets)
     firsts = (components.join(classes, "id").groupBy("component")
@@ -310,17 +338,20 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     marked = stored(_grouped(docs.select("doc_id", "text")).where("n > 0")
                     .groupBy(*key, stays.alias("stays")).agg(F.count("*").alias("times"))
                     .where("NOT stays OR times > 1"), "similar")
-    keyed = docs.withColumn("row_key", _row_key())
+    keyed = docs.select("doc_id", _row_key().alias("row_key"),
+                        F.struct(*[docs[c] for c in docs.columns]).alias("row"))
 
     def same(rows: DataFrame) -> Column:
-        return (keyed.row_key == rows.row_key) & keyed.doc_id.eqNullSafe(rows.doc_id)
+        return (possible.row_key == rows.row_key) & possible.doc_id.eqNullSafe(rows.doc_id)
 
-    kept = keyed.join(marked, same(marked), "left_anti")
+    # Most texts have nothing alike and need no shuffle.
+    possible, others = match_split(keyed, F.col("row_key"), marked, F.col("row_key"))
+    kept = others.union(possible.join(marked, same(marked), "left_anti"))
     # Of rows that repeat both id and text, one stays.
     repeated = marked.where("stays")
     if not repeated.isEmpty():
-        kept = kept.union(keyed.join(repeated, same(repeated), "left_semi").dropDuplicates(key))
-    return kept.select(docs.columns)
+        kept = kept.union(possible.join(repeated, same(repeated), "left_semi").dropDuplicates(key))
+    return kept.select("row.*")
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
