@@ -14,8 +14,9 @@ deleted from the later document. The first holder of a run keeps it, so no text
 is lost from the corpus. Shorter repeats, such as licence lines, stay.
 
 Lines compare without surrounding white space. Repeats within one document stay. A
-null text stays null. The order of documents is that of their ids; rows that repeat
-an id are one document, and rows without an id are left as they are.
+null text stays null. The order of documents is that of their ids, then of a hash of
+their texts; rows that repeat both are one document, and rows without an id are left as
+they are.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmarket.llm.components import stored
+from postmarket.llm.components import match_split, stored
 from postmarket.llm.shingles import WORD_WEIGHTS, mixed, word_hashes
 
 MIN_WORDS = 50
@@ -74,8 +75,8 @@ def run_keys(hashes: np.ndarray, counts: np.ndarray, min_words: int = MIN_WORDS)
 
 def patience_anchors(first: list[int], later: list[int]) -> list[tuple[int, int]]:
     """Places of lines that occur once in both, in the longest order common to both."""
-    once_first = {line: k for k, line in enumerate(first)} if len(set(first)) == len(first) else {
-        line: first.index(line) for line, n in Counter(first).items() if n == 1}
+    times = Counter(first)
+    once_first = {line: k for k, line in enumerate(first) if times[line] == 1}
     times = Counter(later)
     pairs = [(once_first[line], k) for k, line in enumerate(later)
              if times[line] == 1 and line in once_first]
@@ -139,8 +140,13 @@ def repeated_lines(first: np.ndarray, later: np.ndarray, counts: np.ndarray,
     return places[np.array(taken, bool)] if len(places) else places
 
 
+def _document() -> Column:
+    """Tells documents apart and orders them."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def overlaps(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, lines``: the line numbers, from 0, to delete from each document that repeats text."""
+    """``doc, lines``: the line numbers, from 0, to delete from each document that repeats text."""
 
     @F.pandas_udf("hashes binary, counts binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
@@ -161,50 +167,60 @@ def overlaps(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             np.frombuffer(c, np.int32).astype(np.int64), min_words).astype(np.int32)
             for a, b, c in zip(first, later, counts)])
 
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary")
+    texts = docs.where("doc_id IS NOT NULL").select(_document().alias("doc"), F.col("text").cast("binary")
                                                      .alias("data"))
-    lines = stored(texts.select("doc_id", describe("data").alias("d")).select("doc_id", "d.*"),
+    lines = stored(texts.select("doc", describe("data").alias("d")).select("doc", "d.*"),
                    "line-hashes")
-    keys = stored(lines.select("doc_id", F.explode(keys_of("hashes", "counts")).alias("key")),
+    keys = stored(lines.select("doc", F.explode(keys_of("hashes", "counts")).alias("key")),
                   "run-keys")
-    holders = (keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    holders = (keys.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                .where("first < last").select("key", "first"))
-    pairs = stored(keys.join(holders, "key").where("doc_id > first").select("first", "doc_id")
+    pairs = stored(keys.join(holders, "key").where("doc > first").select("first", "doc")
                    .distinct(), "overlapping")
-    of_first = lines.select(F.col("doc_id").alias("first"), F.col("hashes").alias("first_hashes"))
-    aligned = (pairs.join(lines, "doc_id").join(of_first, "first")
-               .select("doc_id", align("first_hashes", "hashes", "counts").alias("lines")))
-    return aligned.groupBy("doc_id").agg(
+    # Rows that repeat a document have equal lines.
+    lines = lines.join(pairs.select("doc").union(pairs.select("first")).distinct(), "doc", "left_semi") \
+        .dropDuplicates(["doc"])
+    of_first = lines.select(F.col("doc").alias("first"), F.col("hashes").alias("first_hashes"))
+    aligned = (pairs.join(lines, "doc").join(of_first, "first")
+               .select("doc", align("first_hashes", "hashes", "counts").alias("lines")))
+    return aligned.groupBy("doc").agg(
         F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows with repeated passages deleted from ``text``, and ``removed_lines``.
 
-    ``removed_lines`` is the number of deleted lines; other columns stay as they are.
+    ``removed_lines`` is the number of deleted lines; a column of that name is replaced. Other
+    columns stay as they are.
     """
-    found = stored(overlaps(docs, min_words), "repeated-lines").select(
-        F.col("doc_id").alias("found_id"), F.col("lines").alias("found_lines"))
+    found = stored(overlaps(docs, min_words).where(F.size("lines") > 0), "repeated-lines")
 
     @F.pandas_udf("string")
     def shorten(texts: pd.Series, lines: pd.Series) -> pd.Series:
         out = []
         for text, places in zip(texts, lines):
-            if text is not None:
+            if text is not None and places is not None:
                 drop = set(places)
                 text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in drop)
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    # The deletions grow with the texts, so the join is planned as a shuffle at every size.
-    joined = docs.join(found.hint("merge"), docs["doc_id"] == found["found_id"], "left")
-    hit = F.col("found_lines").isNotNull()
-    # Texts without repeats are not sent to Python.
-    short = shorten(F.when(hit, docs["text"]), F.col("found_lines"))
-    return joined.select(
-        *[(F.when(hit, short).otherwise(docs[c]).alias(c) if c == "text" else docs[c])
-          for c in docs.columns],
-        F.coalesce(F.size("found_lines"), F.lit(0)).alias("removed_lines"))
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    rows = docs.select(_document().alias("doc"), F.struct(*[docs[c] for c in columns]).alias("row"))
+    # A filter on the new text would otherwise run the function a second time, in more workers.
+    shorten = shorten.asNondeterministic()
+    # Only texts that can have repeats are shuffled and sent to Python.
+    possible, others = match_split(rows, F.col("doc"), found, F.col("doc"))
+
+    def returned(part: DataFrame, text: Column, removed: Column) -> DataFrame:
+        return part.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns],
+                           removed.cast("int").alias("removed_lines"))
+
+    text = F.col("row")["text"]
+    return returned(possible.join(found, "doc", "left"),
+                    F.when(F.col("lines").isNull(), text).otherwise(shorten(text, "lines")),
+                    F.coalesce(F.size("lines"), F.lit(0))
+                    ).union(returned(others, text, F.lit(0)))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
