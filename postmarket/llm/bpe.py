@@ -10,6 +10,7 @@ import base64
 import os
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,14 +18,22 @@ import numpy as np
 # How the vocabulary splits a text into pre-tokens before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
+# Takes a text as one pre-token.
+ANYTHING = r"[\s\S]+"
 SPECIAL_TOKEN = "<|endoftext|>"
 
 # A space between two visible characters always starts a new pre-token.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
-# Counts remembered per Python worker (about 120 bytes each). A full memory is
-# emptied, which costs time but changes no result.
-MAX_REMEMBERED = 1_000_000
+# White space as the split pattern sees it, in runs too long for the pattern's own matcher.
+LONG_WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
+
+# Characters of counted words remembered per Python worker; each word takes about 120 bytes
+# more. A full memory is emptied, which costs time but changes no result.
+MAX_REMEMBERED = 1 << 24
+WORD_OVERHEAD = 60
+# Longer words, such as encoded data or text without spaces, hardly ever come again.
+MAX_WORD = 64
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -34,28 +43,46 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes):
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
     """The encoder for a rank file's content, built once per Python worker."""
     import tiktoken
 
     tokens = {base64.b64decode(token): int(rank)
               for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens,
+    return tiktoken.Encoding("ranked", pat_str=pattern, mergeable_ranks=tokens,
                              special_tokens={SPECIAL_TOKEN: len(tokens)})
 
 
+def _parts(text: str) -> Iterator[tuple[str, bool]]:
+    """The text cut at very long white space, and whether a part is one pre-token by itself.
+
+    The pattern makes one pre-token of white space up to the last character before a word,
+    which goes with the word, or up to the end of the text.
+    """
+    start = 0
+    for run in LONG_WHITE_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        yield text[start:run.start()], False
+        yield text[run.start():end], True
+        start = end
+    yield text[start:], False
+
+
 def encode(ranks: bytes, text: str) -> np.ndarray:
     """The ids of a whole text as unsigned 32-bit numbers."""
-    return encoding(ranks).encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+    found = [encoding(ranks, ANYTHING if single else SPLIT_PATTERN).encode_to_numpy(
+        part, allowed_special="all") for part, single in _parts(text)]
+    return (found[0] if len(found) == 1 else np.concatenate(found)).astype("<u4", copy=False)
 
 
 class PreTokenCounts:
     """The number of ids of each distinct pre-token, counted when it is first met."""
 
     def __init__(self, ranks: bytes):
-        self.encoding = encoding(ranks)
+        self.ranks = ranks
         self.known: dict[str, int] = {}
+        self.size = 0
 
     def frequencies(self, text: str) -> Counter[str]:
         """How often each pre-token occurs in a text.
@@ -70,15 +97,22 @@ class PreTokenCounts:
 
     def total(self, frequencies: Counter[str]) -> int:
         """Occurrences times ids, summed over a text's pre-tokens."""
-        known = self.known
-        if not known.keys() >= frequencies.keys():
-            if len(known) + len(frequencies) > MAX_REMEMBERED:
-                known.clear()
-            encode_one = self.encoding.encode
-            for word in frequencies:
-                if word not in known:
-                    known[word] = len(encode_one(word, allowed_special="all"))
-        return sum(known[word] * times for word, times in frequencies.items())
+        known, count_one = self.known, encoding(self.ranks).encode
+        total = 0
+        for word, times in frequencies.items():
+            ids = known.get(word)
+            if ids is None:
+                if len(word) > MAX_WORD:
+                    total += times * len(encode(self.ranks, word))
+                    continue
+                ids = len(count_one(word, allowed_special="all"))
+                if self.size > MAX_REMEMBERED:
+                    known.clear()
+                    self.size = 0
+                known[word] = ids
+                self.size += len(word) + WORD_OVERHEAD
+            total += times * ids
+        return total
 
 
 @lru_cache(maxsize=2)

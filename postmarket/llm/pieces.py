@@ -27,8 +27,13 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-# Words and pairs of pieces remembered per Python worker; a full memory is emptied.
-MAX_REMEMBERED = 800_000
+# Characters of encoded words, and pairs of pieces, remembered per Python worker; a full
+# memory is emptied. Each word takes about 120 bytes more.
+MAX_REMEMBERED = 1 << 24
+MAX_PAIRS = 400_000
+WORD_OVERHEAD = 40
+# Longer words, such as encoded data or text without spaces, hardly ever come again.
+MAX_WORD = 64
 
 # What a character without a piece costs in a segmentation by scores.
 UNKNOWN_COST = 100.0
@@ -55,6 +60,7 @@ class PieceCoder:
             self.automaton.add_word(text, (len(text), k, score))
         self.automaton.make_automaton()
         self.words: dict[str, bytes] = {}
+        self.size = 0
         self.fits: dict[tuple[int, int], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -70,7 +76,7 @@ class PieceCoder:
 
     def _follows(self, pair: tuple[int, int]) -> bool:
         """Whether merging the two pieces' joined text gives just these two."""
-        if len(self.fits) >= MAX_REMEMBERED:
+        if len(self.fits) >= MAX_PAIRS:
             self.fits.clear()
         a, b = self.texts[pair[0]], self.texts[pair[1]]
         known = self.fits[pair] = self.merged(a + b) == [a, b]
@@ -120,17 +126,19 @@ class PieceCoder:
         if not text:
             return np.zeros(0, np.uint32)
         found = WORD.findall(SPACE + text.replace(" ", SPACE))
-        known = self.words
+        known, new = self.words, {}
         for word in set(found).difference(known):
-            if len(known) >= MAX_REMEMBERED:
-                known.clear()
-                return self.encode_new(found)
-            known[word] = np.array(self._word_ids(word), "<u4").tobytes()
-        return np.frombuffer(b"".join([known[word] for word in found]), "<u4")
-
-    def encode_new(self, words: list[str]) -> np.ndarray:
-        """The ids of words without remembering them."""
-        return np.array([k for word in words for k in self._word_ids(word)], "<u4")
+            ids = np.array(self._word_ids(word), "<u4").tobytes()
+            if len(word) > MAX_WORD:
+                new[word] = ids
+            else:
+                known[word] = ids
+                self.size += len(word) + WORD_OVERHEAD
+        encoded = b"".join([known[word] if word in known else new[word] for word in found])
+        if self.size > MAX_REMEMBERED:
+            known.clear()
+            self.size = 0
+        return np.frombuffer(encoded, "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no valid text become replacement characters."""
