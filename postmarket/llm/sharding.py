@@ -1,10 +1,11 @@
 """Assigning documents to shards so that linked ones meet and sizes stay equal.
 
-Documents that share a link key are neighbours. Balanced label propagation
-starts from shards chosen by a hash. In each round the documents of a key move
-to the shard where most of them are, as long as it has room for linked documents;
-keys that find no room choose again among the other shards. The rounds are
-Spark joins on the key, and only the shards' sums come to the driver.
+Documents that share a link key are neighbours. Balanced label propagation starts from
+shards chosen by a hash. In each round the documents of a key move to the shard where most
+of them are, among those with room for all of them. If more ask for a shard than it can
+take, a part chosen by a new hash moves and the others ask again, for as long as some key
+fits somewhere. The rounds are Spark joins on the key between its blocks of documents that
+started together; only sums per shard come to the driver.
 
 At the end the shards are levelled so that their row counts differ by one at
 most. Documents without neighbours move first, and members of linked groups only
@@ -21,80 +22,105 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postmarket.session import scratch_dir
+from postmarket.llm.components import stored
 
 SHARDS = 8
-ROUNDS = 4
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to the cluster's shared folder and read back."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def propagate(rows: DataFrame, shards: int, room: int, rounds: int = ROUNDS) -> DataFrame:
-    """Shards for linked rows: (row, key, shard) with the documents of a key together if possible."""
-    labels = rows.select("row", "key", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-                         .alias("shard"), F.lit(False).alias("settled"))
-    closed: list[int] = []
-    for _ in range(rounds):
-        open_shards = [s for s in range(shards) if s not in closed]
-        if not open_shards:
-            break
-        votes = labels.groupBy("key", "shard").agg(
-            F.count("*").alias("n"), F.max("settled").alias("settled"))
-        # The commonest open shard; a key seen in no open shard picks one by its hash.
-        picked = F.element_at(F.array(*map(F.lit, open_shards)),
-                              (F.pmod(F.xxhash64("key"), F.lit(len(open_shards))) + 1).cast("int"))
-        usable = F.col("settled") | F.col("shard").isin(open_shards)
-        wishes = votes.groupBy("key").agg(
-            F.max_by(F.when(usable, F.col("shard")),
-                     F.struct(usable, "n", F.xxhash64("key", "shard"))).alias("wish"),
-            F.sum("n").alias("n"), F.max("settled").alias("settled"))
-        wishes = _stored(wishes.select("key", F.coalesce("wish", picked).alias("wish"), "n",
-                                       "settled"), "shard-wishes")
-        load = {(shard, settled): n for shard, settled, n in
-                wishes.groupBy("wish", "settled").agg(F.sum("n")).collect()}
-        accepted = F.col("settled")
-        for shard in open_shards:
-            left, asked = room - load.get((shard, True), 0), load.get((shard, False), 0)
-            share = min(1.0, max(0, left) / asked) if asked else 1.0
-            if share < 1:
-                closed.append(shard)
-            accepted = accepted | ((F.col("wish") == shard) & (_fraction(F.col("key")) < share))
-        moves = wishes.select("key", F.when(accepted, F.col("wish")).alias("to"))
-        labels = _stored(labels.join(moves, "key").select(
-            "row", "key", F.coalesce("to", "shard").alias("shard"),
-            F.col("to").isNotNull().alias("settled")), "shard-labels")
-        if all(load.get((shard, False), 0) == 0 for shard in range(shards)):
-            break
-    return labels.select("row", "key", "shard")
-
-
-def _fraction(key: Column) -> Column:
-    """A number from 0 to 1 that depends on the key alone."""
-    return F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1 << 30)) / (1 << 30)
+# Blocks that a key's documents start in; a key with many rows is joined in so many parts.
+BLOCKS = 64
+# How finely the keys that ask for a shard are divided by their hash when not all can have it.
+SLICES = 64
+
+
+def _choice(*parts: Column) -> Column:
+    """A number from 0 to 1 that depends on the given columns alone."""
+    return F.pmod(F.xxhash64(*parts), F.lit(1 << 30)) / (1 << 30)
+
+
+def _accepted(wishes: DataFrame, room: list[int], turn: int) -> Column:
+    """Which wishes (key, n, wish) come true without any shard taking more than its room.
+
+    Takes the rows that the shards accept off ``room``.
+    """
+    asked = dict(wishes.groupBy("wish").agg(F.sum("n")).collect())
+    number = _choice(F.col("key"), F.lit(turn))
+    # In units of what fills the shard, so that each slice is small beside the room.
+    filled = F.element_at(F.array(*[F.lit(max(1, asked.get(s, 0)) / max(1, room[s]))
+                                    for s in range(len(room))]), F.col("wish") + 1)
+    cut = F.least(F.floor(SLICES * number * filled), F.lit(4 * SLICES)).cast("int")
+    slices = (wishes.groupBy("wish", cut.alias("slice"))
+              .agg(F.sum("n").alias("n"), F.min(F.struct(number, "key", "n")).alias("first")).collect())
+    accepted = F.lit(False)
+    for s in range(len(room)):
+        own = sorted((r for r in slices if r.wish == s), key=lambda r: r.slice)
+        taken = 0
+        for r in own:
+            if r.n > room[s]:
+                break
+            room[s] -= r.n
+            taken = r.slice + 1
+        if taken:
+            accepted = accepted | ((F.col("wish") == s) & (cut < taken))
+        elif own:
+            # Not even one slice fits whole, but every single key that asked does.
+            room[s] -= own[0]["first"]["n"]
+            accepted = accepted | ((F.col("wish") == s) & (F.col("key") == own[0]["first"]["key"]))
+    return accepted
+
+
+def propagate(blocks: DataFrame, shards: int, room: int) -> DataFrame:
+    """``key, block, shard`` with all blocks of a key together, as long as any shard has room for them.
+
+    ``blocks`` has the columns key, block, shard and n, the number of rows.
+    """
+    blocks = blocks.withColumn("settled", F.lit(False))
+    left = [room] * shards
+    turn = 0
+    while True:
+        free = F.array(*map(F.lit, left))
+
+        def best(options: Column, votes) -> Column:
+            """The option with most votes that has room for the whole key; equal ones by a hash."""
+            fitting = F.filter(options, lambda o: F.element_at(free, o["shard"] + 1) >= F.col("n"))
+            return F.array_max(F.transform(fitting, lambda o: F.struct(
+                votes(o).alias("votes"), _choice(F.col("key"), o["shard"], F.lit(turn)).alias("draw"),
+                o["shard"].alias("shard"))))["shard"]
+
+        everywhere = F.array(*[F.struct(F.lit(s).alias("shard")) for s in range(shards)])
+        votes = (blocks.where("NOT settled").groupBy("key", "shard").agg(F.sum("n").alias("n"))
+                 .groupBy("key").agg(F.collect_list(F.struct("shard", "n")).alias("votes"),
+                                     F.sum("n").alias("n")))
+        wish = F.coalesce(best(F.col("votes"), lambda o: o["n"]), best(everywhere, lambda o: F.lit(0)))
+        wishes = stored(votes.select("key", "n", wish.alias("wish")).where("wish IS NOT NULL"),
+                        "shard-wishes")
+        if wishes.isEmpty():
+            return blocks.select("key", "block", "shard")
+        moves = wishes.where(_accepted(wishes, left, turn)).select("key", F.col("wish").alias("to"))
+        blocks = stored(blocks.join(moves, "key", "left").select(
+            "key", "block", F.coalesce("to", "shard").alias("shard"), "n",
+            (F.col("settled") | F.col("to").isNotNull()).alias("settled")), "shard-blocks")
+        turn += 1
 
 
 def balanced_shards(docs: DataFrame, key: Column, shards: int = SHARDS) -> DataFrame:
     """The rows with ``shard`` and ``slot``, their gapless place within the shard from 0.
 
     ``key`` links the rows that have equal values of it; null links with nothing.
-    The rows are stored once, so they should be narrow.
+    The rows are stored once, so they should be narrow. Columns of these names are replaced.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
     named = docs.select(F.struct(*[docs[c] for c in columns]).alias("doc"), key.alias("key"),
                         F.monotonically_increasing_id().alias("row"))
-    rows = _stored(named, "shard-rows")
+    rows = stored(named.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(BLOCKS)).cast("int")),
+                  "shard-rows")
     total = rows.count()
-    groups = rows.groupBy("key").count().where(F.col("key").isNotNull() & (F.col("count") > 1))
-    linked = rows.select("row", "key").join(groups.select("key"), "key")
-    labels = propagate(linked, shards, -(-total // shards))
-    placed = rows.join(labels.select("row", "shard"), "row", "left").select(
+    blocks = rows.where("key IS NOT NULL").groupBy("key", "block").agg(F.count("*").alias("n"))
+    linked = blocks.groupBy("key").agg(F.sum("n").alias("rows")).where("rows > 1").select("key")
+    start = F.col("block") % shards
+    homes = propagate(stored(blocks.join(linked, "key").withColumn("shard", start), "shard-blocks"),
+                      shards, -(-total // shards))
+    placed = rows.join(homes, ["key", "block"], "left").select(
         "doc", "row", F.col("shard").isNotNull().alias("linked"), "key",
-        F.coalesce("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).alias("shard"))
+        F.coalesce("shard", start).alias("shard"))
     return _levelled(placed, total, shards).select("doc.*", "shard", "slot")
 
 
@@ -102,7 +128,7 @@ def _levelled(placed: DataFrame, total: int, shards: int) -> DataFrame:
     """Moves the fewest rows that make the shards' row counts differ by one at most."""
     order = ["shard", "linked", "key", "row"]
     spread = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = _stored(spread.withColumn("place", F.monotonically_increasing_id()), "shard-order")
+    ordered = stored(spread.withColumn("place", F.monotonically_increasing_id()), "shard-order")
     # One row per task and shard: where the task's rows of the shard begin within the shard.
     runs = (ordered.groupBy("shard", F.shiftright("place", 33).alias("task"))
             .agg(F.min("place").alias("first"), F.count("*").alias("n")))
@@ -110,7 +136,7 @@ def _levelled(placed: DataFrame, total: int, shards: int) -> DataFrame:
     starts = runs.select("shard", "task", (F.sum("n").over(before) - F.col("n") - F.col("first"))
                          .alias("shift"))
     ranked = (ordered.withColumn("task", F.shiftright("place", 33))
-              .join(F.broadcast(starts), ["shard", "task"])
+              .join(starts, ["shard", "task"])
               .withColumn("rank", F.col("place") + F.col("shift")))
 
     counts = dict(runs.groupBy("shard").agg(F.sum("n")).collect())
