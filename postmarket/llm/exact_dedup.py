@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmarket.llm.components import possible_matches
 from postmarket.session import ANY_FILE_AGE, scratch_dir
 
 # Characters that do not count when texts are compared.
@@ -110,10 +111,13 @@ def duplicates(spark: SparkSession, documents: str, store: str) -> DataFrame:
         F.struct(F.col("_metadata.file_path").alias("file"),
                  F.col("_metadata.row_index").alias("row")).alias("location"),
         F.col("text"))
-    # The hits grow with the texts, so the join is planned as a shuffle at every size.
+    # The hits grow with the texts, so the join is planned as a shuffle at every size. Texts that
+    # are no hits are left out before it.
     # All texts of a group are equal when its smallest and largest are. Each task sends on two
     # texts per group at most, however many copies it has seen.
-    compared = (texts.hint("merge").join(spark.read.parquet(hits), "location")
+    found = spark.read.parquet(hits)
+    possible = possible_matches(texts, F.col("location"), found, F.col("location"))
+    compared = (possible.hint("merge").join(found, "location")
                 .select("digest", compared_text(F.col("text")).alias("text"))
                 .groupBy("digest").agg((F.min("text") == F.max("text")).alias("same_bytes")))
     proven = groups.join(compared, "digest", "left")
