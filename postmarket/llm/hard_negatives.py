@@ -254,9 +254,10 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
             continue
         low, high = window
         windows = [(k, -(-low * score // 100), high * score // 100) for k, _, score in pairs]
-        names = spark.createDataFrame(
-            [(place, int(tree.ids[k]), positive, score) for place, (k, positive, score) in enumerate(pairs)],
-            "window long, anchor_id long, positive_id long, positive_score long")
+        anchor_places, positive_ids, positive_scores = zip(*pairs)
+        names = spark.createDataFrame(pa.table({
+            "window": np.arange(len(pairs)), "anchor_id": tree.ids[list(anchor_places)],
+            "positive_id": positive_ids, "positive_score": positive_scores}))
         found = best(tree, windows, negatives, False).join(names, "window")
         results.append(stored(found.select(
             "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score",

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,6 +31,8 @@ LOWER = bytes(range(97, 123))
 
 # Rows on which rule cost and selectivity are estimated.
 SAMPLE_ROWS = 500
+# Longer texts are not sampled, so the sample holds 32 MB at most.
+SAMPLE_BYTES = 1 << 16
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -135,23 +137,16 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text",
     Every rule is timed on measurements of its own, so its cost includes what it
     has to compute itself. On an empty table the given order stays.
     """
-    rules = list(rules)
-
-    def trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [data or b"" for data in batch["data"]]
-            rows = []
-            for k, rule in enumerate(rules):
-                start = time.perf_counter()
-                rejected = sum(rule.rejects(TextMeasures(data)) for data in texts)
-                rows.append((k, rejected, time.perf_counter() - start))
-            yield pd.DataFrame(rows, columns=["rule", "rejected", "seconds"])
-
-    sample = docs.select(F.col(text).cast("binary").alias("data")).limit(sample_rows)
-    found = (sample.mapInPandas(trial, "rule int, rejected long, seconds double")
-             .groupBy("rule").agg(F.sum("rejected"), F.sum("seconds")).collect())
-    gain = {rule: rejected / max(seconds, 1e-9) for rule, rejected, seconds in found}
-    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain.get(k, 0.0))]
+    short = docs.select(F.col(text).cast("binary").alias("data")).where(
+        F.coalesce(F.octet_length(text), F.lit(0)) <= SAMPLE_BYTES)
+    # Taking the first rows reads only as many partitions as it needs.
+    texts = [bytes(row.data or b"") for row in short.take(sample_rows)]
+    gain = {}
+    for rule in rules:
+        start = time.perf_counter()
+        rejected = sum(rule.rejects(TextMeasures(data)) for data in texts)
+        gain[rule.name] = rejected / max(time.perf_counter() - start, 1e-9)
+    return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
 def judged(text: Column, rules: Sequence[Rule], measures: Sequence[str] = ()) -> Column:

@@ -309,3 +309,94 @@ def test_short_insults_count_as_whole_words(spark):
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "label int, data binary"))
     assert toxicity.text_features("a zog", lexicon)[0] == 0.5
     assert toxicity.text_features("a zogolan", lexicon)[0] == 0
+
+
+LONG_WHITE_SPACE = ["a" + " " * 5_000_000 + "b", "a\n" + "\n" * 1_200_000 + "b  ", " " * 1_100_000,
+                    "x" + " " * 7000 + "'s" + "\t" * 7000 + "<|endoftext|>" + " " * 7000]
+
+
+def test_long_white_space_encodes_as_in_the_library():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ranks = bpe.read_ranks()
+    counts = bpe.PreTokenCounts(ranks)
+    for text in [*LONG_WHITE_SPACE, *odd_texts().values()]:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert bpe.encode(ranks, text or "").tolist() == ids
+        assert counts.total(counts.frequencies(text or "")) == len(ids)
+
+
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_REMEMBERED", 5000)
+    ranks = bpe.read_ranks()
+    counts = bpe.PreTokenCounts(ranks)
+    for seed in range(9):
+        text = prose(seed, 200) + " " + "x" * 9000
+        assert counts.total(counts.frequencies(text)) == len(bpe.encode(ranks, text))
+        assert sum(map(len, counts.known)) < 6000 and max(map(len, counts.known)) <= bpe.MAX_WORD
+
+
+def test_repeats_of_rows_that_share_an_id(spark):
+    passage = prose(3, 60)
+    rows = [(1, passage, "a"), (5, prose(4, 40) + "\n" + passage, "b"), (5, prose(6, 96), "c"),
+            (7, prose(8, 30), "d"), (7, prose(8, 30), "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed_lines string")
+    found = line_dedup.without_repeats(docs)
+    assert found.columns == ["doc_id", "text", "removed_lines"]
+    assert {tuple(r) for r in found.collect()} == {
+        (1, passage, 0), (5, prose(4, 40), 5), (5, prose(6, 96), 0), (7, prose(8, 30), 0)}
+
+
+def test_aligning_long_texts_takes_time_in_proportion():
+    lines = np.random.default_rng(0).integers(1, 2 ** 63, 200_000).astype(np.uint64)
+    first = np.concatenate([lines, lines[:10]])
+    later = np.concatenate([lines[50_000:150_000], lines[:50_000] + np.uint64(1), lines[150_000:]])
+    start = time.time()
+    repeated = line_dedup.repeated_lines(first, later, np.full(len(later), 9))
+    assert time.time() - start < 20
+    assert repeated.tolist() == [*range(100_000), *range(150_000, 200_000)]
+
+
+def test_repeats_equal_a_plain_search(spark):
+    picks = random.Random(7)
+    passages = [prose(k, 72) for k in range(6)]  # six lines of twelve words each
+    texts = {k: "\n".join(picks.choice([picks.choice(passages), prose(100 + 9 * k + part, 24)])
+                          for part in range(5)) for k in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(docs).collect()}
+    seen: dict[tuple, int] = {}
+    for k, text in texts.items():
+        lines = text.split("\n")
+        drop = set()
+        for start in range(len(lines) - 4):  # five lines are the shortest run of 50 words
+            run = tuple(lines[start:start + 5])
+            if seen.setdefault(run, k) < k:
+                drop.update(range(start, start + 5))
+        assert got[k] == "\n".join(line for place, line in enumerate(lines) if place not in drop), k
+
+
+def test_eight_groups_of_a_tenth_each_get_shards_of_their_own(spark):
+    docs = spark.range(4000).select(F.when(F.col("id") < 3200, F.col("id") % 8).otherwise(F.col("id"))
+                                    .alias("group"), F.lit("x").alias("shard"))
+    rows = sharding.balanced_shards(docs, F.xxhash64("group"))
+    assert rows.columns == ["group", "shard", "slot"]
+    homes = rows.where("group < 8").groupBy("group").agg(F.count_distinct("shard")).collect()
+    assert [n for _, n in homes] == [1] * 8
+    assert {r["count"] for r in rows.groupBy("shard").count().collect()} == {500}
+
+
+def test_groups_fill_shards_until_none_fits(spark):
+    # Forty groups of 25 rows fill eight shards of 125 rows exactly.
+    docs = spark.range(1000).select((F.col("id") % 40).alias("group"))
+    rows = sharding.balanced_shards(docs, F.xxhash64("group"))
+    homes = rows.groupBy("group").agg(F.count_distinct("shard").alias("n")).collect()
+    assert [r.n for r in homes] == [1] * 40
+
+
+def test_unlike_documents_with_a_common_opening(spark):
+    opening = prose(50, 130)
+    texts = {k: opening + "\n" + prose(60 + k // 2, 70).replace(" ", f" w{k % 2} ", 1) for k in range(120)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert got == {k: k - k % 2 for k in texts}
