@@ -12,22 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmarket.llm import bpe, jaccard_join, line_dedup, neighbour_quality, packing, quality_rules
-from postmarket.llm.components import stored
+from postmarket.llm.components import limit_batches, stored
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the documents whose labelled neighbours vote them good."""
+    limit_batches(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return neighbour_quality.good_documents(docs, labels)
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the documents that no quality rule rejects."""
+    limit_batches(spark)
     return quality_rules.passing_documents(docs)
 
 
 def delete_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Deletes passages that an earlier document holds; a document left without words goes."""
+    limit_batches(spark)
     found = line_dedup.without_repeats(docs)
     changed = F.col("removed_lines") > 0
     left = found.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
@@ -37,11 +40,13 @@ def delete_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
+    limit_batches(spark)
     return jaccard_join.one_of_each_group(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packs the remaining documents' tokens into sequences, with the ids of each piece."""
+    limit_batches(spark)
     return packing.pack_documents(docs, bpe.read_ranks(), with_ids=True)
 
 
