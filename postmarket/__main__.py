@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from postmarket.plans import (classifier, daily, ingest, jobs, posts, quality, seasonal, studies,
+from postmarket.plans import (classifier, daily, ingest, jobs, posts, quality, seasonal, signals, studies,
                               weekly)
 from postmarket.session import build_session
 
@@ -29,6 +29,8 @@ WRITING_JOBS = {
     "classifier_all_platforms": classifier.classifier_all_platforms,
     "classifier_twitter_instagram": classifier.classifier_twitter_instagram,
     "forecast_job": classifier.forecast_job,
+    "walk_forward_accuracy": classifier.walk_forward_accuracy,
+    "export_posts": jobs.export_posts,
 }
 
 # Queries whose result table is written to --out-dir/result.
@@ -38,7 +40,7 @@ TABLE_QUERIES = {
         (weekly, ["instagram_weekly", "twitter_weekly", "twitter_weekly_skip_nulls", "tiktok_weekly",
                   "weekly_volume", "volume_label", "price_label", "price_label_summed",
                   "stock_labels", "drop_first_bar", "distinct_weeks", "next_day_return",
-                  "week_to_date_bounds", "weekly_close_range", "weekly_features",
+                  "week_to_date_bounds", "weekly_close_range", "week_slice", "weekly_features",
                   "weekly_features_all_platforms", "weekly_features_instagram"]),
         (daily, ["engagement_means", "engagement_deviation", "above_average_posts",
                  "above_average_count", "bar_moves", "market_summary", "daily_post_market",
@@ -46,6 +48,7 @@ TABLE_QUERIES = {
         (seasonal, ["seasonal_engagement", "year_week_engagement", "seasonal_stock_profile",
                     "seasonal_volume_flag", "seasonal_features", "tiktok_seasonal_features",
                     "year_week_features", "platform_coverage"]),
+        (signals, ["lead_lag_profile", "engagement_backtest", "engagement_as_known", "posting_bursts"]),
         (studies, ["post_event_study", "engagement_market_correlation", "bar_gaps"]),
         (quality, ["post_validation", "duplicate_posts", "late_post_audit", "bar_validation",
                    "engagement_quantiles_approx"]),

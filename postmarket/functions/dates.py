@@ -58,11 +58,6 @@ def post_day_zoned(c: str | Column, zone: str = "America/New_York") -> Column:
     return F.when(c.rlike(ISO_SECONDS_RE + r".*" + UTC_SUFFIX_RE), F.to_date(in_zone))
 
 
-def trading_date(c: str | Column) -> Column:
-    """A ``yyyy-MM-dd`` string or a timestamp as a date."""
-    return F.to_date(_col(c))
-
-
 def week_start(day: str | Column) -> Column:
     """The Monday of the Monday-Sunday week holding ``day``."""
     return F.trunc(_col(day), "week")

@@ -24,8 +24,3 @@ def fill_missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast counts to long first, then take a missing count as 0."""
     cast = df.select(*[F.col(c).cast("long").alias(c) if c in columns else F.col(c) for c in df.columns])
     return cast.na.fill(0, list(columns))
-
-
-def week_slice(df: DataFrame, week, column: str = "week") -> DataFrame:
-    """The rows of one week (a date or ``yyyy-MM-dd`` text)."""
-    return df.filter(F.col(column) == F.lit(week).cast("date"))

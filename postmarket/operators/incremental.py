@@ -77,6 +77,12 @@ def read_rollup(spark: SparkSession, store: str) -> DataFrame:
         _mean("comment_sum", "comment_n").alias("instaCommentCountAvg"))
 
 
+def write_changed_weeks(spark: SparkSession, store: str, batch: str) -> None:
+    """The new state of the weeks that a batch changed, as ``<store>/changes/batch=<name>``."""
+    changed = _read(spark, store, "sums", SUMS).where(F.col("batch") == batch).select("company", "week")
+    _add(read_rollup(spark, store).join(changed, ["company", "week"]), f"{store}/changes/batch={batch}")
+
+
 def read_means(spark: SparkSession, store: str) -> DataFrame:
     """Each company's mean likes and comments over all stored posts."""
     return _totals(spark, store, "company").select(

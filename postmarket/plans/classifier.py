@@ -107,12 +107,15 @@ def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     split = split_table(spark, data_dir)
     files.write_table(split, f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
-    # The fitted models are kept in memory, so the original scores come from
-    # the very models that were saved, not from a second training run.
+    # The fitted models are kept in memory until they have scored, so the original scores
+    # come from the very models that were saved, not from a second training run.
     fitted = fitted_models(split).persist()
     save_models(fitted, f"{out}/models")
     test = _test_rows(split)
-    original = model.score(test, fitted).select("company", "week", "prediction")
+    files.write_table(model.score(test, fitted).select("company", "week", "prediction"),
+                      f"{out}/original")
+    fitted.unpersist()
+    original = spark.read.parquet(f"{out}/original")
     copy = load_models(spark, f"{out}/models")
     reloaded = model.score(test, copy).select("company", "week",
                                               F.col("prediction").alias("reloaded_prediction"))
@@ -228,6 +231,53 @@ def forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                          "correct", "accuracy")
 
 
+# Training weeks that a cut-off needs, and lighter training, as each company is fitted many times.
+WALK_FORWARD_MIN_TRAIN = 26
+WALK_FORWARD_TRAINING = {"epochs": 15, "batch_size": 16, "learning_rate": 0.3}
+
+
+def walk_forward_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The next-week forecast refitted every quarter on the past alone and tested on that quarter.
+
+    Cut-offs are the first Mondays of the quarters. A cut-off learns from the weeks whose label
+    was complete before it. Every test week's prediction is written to ``<out>/predictions``.
+    """
+    out = out_dir or scratch_dir(spark, "walk_forward")
+    files.write_table(forecast_examples(spark, data_dir), f"{out}/examples")
+    examples = spark.read.parquet(f"{out}/examples")
+
+    def first_monday(quarter_day):
+        return F.next_day(F.date_sub(F.trunc(quarter_day, "quarter"), 1), "Mon")
+
+    week = F.col("week")
+    earlier = first_monday(F.date_sub(F.trunc(week, "quarter"), 1))
+    tests = examples.withColumn("cutoff", F.when(week >= first_monday(week), first_monday(week))
+                                .otherwise(earlier))
+    cutoffs = tests.select("company", "cutoff").distinct()
+    # A label's week ends 13 days after the Monday of its features.
+    past = examples.join(cutoffs, "company").where(F.date_add("week", 13) < F.col("cutoff"))
+    enough = (past.groupBy("company", "cutoff").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.sum("highChange").alias("high"))
+        .where(F.col("train_rows") >= WALK_FORWARD_MIN_TRAIN))
+    # Each pair of company and cut-off has a model of its own.
+    key = F.concat_ws("|", "cutoff", "company")
+    models = f"{out}/models"
+    save_models(model.train_models(past.join(enough.select("company", "cutoff"), ["company", "cutoff"])
+                                   .withColumn("company", key), seed=SEED, **WALK_FORWARD_TRAINING), models)
+    rows = tests.select(key.alias("company"), "week", *model.FEATURES, F.col("highChange").alias("label"))
+    scored = model.score(rows, load_models(spark, models))
+    files.write_table(scored.select(
+        F.substring_index("company", "|", 1).cast("date").alias("cutoff"),
+        F.expr("substr(company, 12)").alias("company"), "week", "label", "prediction"), f"{out}/predictions")
+    common = F.when(2 * F.col("high") > F.col("train_rows"), 1).otherwise(0)
+    return (spark.read.parquet(f"{out}/predictions").join(enough, ["company", "cutoff"])
+            .groupBy("company", "cutoff", "train_rows").agg(
+                F.count(F.lit(1)).alias("test_rows"),
+                F.count_if(F.col("label") == common).alias("baseline_correct"),
+                F.count_if(F.col("label") == F.col("prediction")).alias("correct"))
+            .withColumn("accuracy", measures.floor_percent("correct", "test_rows")))
+
+
 def label_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out accuracy per company for each weekly label, beside its majority-class rate.
 
@@ -283,3 +333,16 @@ c AS (SELECT company, label_name, count(*) AS rows, count(*) FILTER (WHERE label
 SELECT company, label_name, rows, positives,
        CAST(floor(100 * greatest(positives, rows - positives) / rows) AS INTEGER) AS majority_rate
 FROM c"""
+
+# What walk_forward_accuracy gives without its model's hits.
+WALK_FORWARD_BASELINE_SQL = f"""WITH l AS ({weekly.STOCK_LABELS_SQL}), i AS ({weekly.INSTAGRAM_WEEKLY_SQL}),
+e AS (SELECT i.company, i.week, l.highChange AS y FROM i JOIN l ON l.company = i.company AND l.week = i.week + 7),
+d AS (SELECT CAST(unnest(generate_series(DATE '2010-01-01', DATE '2040-01-01', INTERVAL 3 MONTH)) AS DATE) AS q),
+c AS (SELECT q + CAST((8 - isodow(q)) % 7 AS INTEGER) AS cutoff FROM d),
+n AS (SELECT cutoff, lead(cutoff) OVER (ORDER BY cutoff) AS following FROM c),
+tr AS (SELECT company, cutoff, count(*) AS train_rows, sum(y) AS high
+       FROM e JOIN n ON e.week + 13 < cutoff GROUP BY ALL HAVING count(*) >= 26)
+SELECT company, cutoff, train_rows, count(*) AS test_rows,
+       count(*) FILTER (WHERE y = CASE WHEN 2 * high > train_rows THEN 1 ELSE 0 END) AS baseline_correct
+FROM tr JOIN n USING (cutoff) JOIN e USING (company)
+WHERE e.week >= cutoff AND e.week < following GROUP BY ALL"""

@@ -85,6 +85,17 @@ def drop_first_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.drop_first_bar(bars, tables.companies(spark, data_dir))
 
 
+def week_slice(spark: SparkSession, data_dir: str, week: str = "2023-03-13") -> DataFrame:
+    """The closes of one week, given by its Monday, for every company."""
+    monday = F.lit(week).cast("date")
+    bars = tables.stock_bars(spark, data_dir).where(F.col("Date").between(monday, F.date_add(monday, 6)))
+    return bars.select("company", "Date", "Close").distinct()
+
+
+WEEK_SLICE_SQL = """SELECT DISTINCT company, "Date", "Close" FROM stock_bars
+WHERE "Date" BETWEEN DATE '2023-03-13' AND DATE '2023-03-19'"""
+
+
 def distinct_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct trading weeks of each company with their number of bars."""
     return (_bars(spark, data_dir, ()).groupBy("company", "week")

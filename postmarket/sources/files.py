@@ -17,20 +17,29 @@ from postmarket.functions import records
 from postmarket.session import scratch_dir
 
 
-def read_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """A CSV with a header, column types inferred from the data."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+WHOLE = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def read_csv_strings(spark: SparkSession, path: str | Sequence[str], multiline: bool = False) -> DataFrame:
-    """A CSV with a header, every column as text.
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of CSV exports per company, with each column's type taken from all its values.
 
-    Handles a byte-order mark, CRLF line ends, quoted fields with doubled
-    quotes and empty fields. ``multiline`` allows newlines inside quoted
-    fields at the price of reading each file in one task.
+    Whole numbers become BIGINT, other numbers DOUBLE, ``yyyy-MM-dd`` days DATE, and all else,
+    columns without a value among it, stays text. ``company`` comes first; it is the text in the
+    folders' names, whatever it looks like.
     """
-    # Files of one call must have the same header; another order of columns raises.
-    return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    names = [c for c in spark.read.csv(path, header=True).columns if c != "company"]
+    # Declared as text, so that neither the values nor the folders' names are converted.
+    declared = T.StructType([T.StructField(c, T.StringType()) for c in [*names, "company"]])
+    text = spark.read.schema(declared).csv(path, header=True, escape='"', enforceSchema=False)
+    kinds = {"bigint": lambda c: c.rlike(WHOLE) & c.try_cast("bigint").isNotNull(),
+             "double": lambda c: c.rlike(NUMBER),
+             "date": lambda c: c.rlike(DAY) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()}
+    fits = text.agg(*[F.bool_and(fit(F.col(f"`{c}`"))).alias(f"{k} {kind}")
+                      for k, c in enumerate(names) for kind, fit in kinds.items()]).first()
+    types = [next((kind for kind in kinds if fits[f"{k} {kind}"]), "string") for k in range(len(names))]
+    return text.select("company", *[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in zip(names, types)])
 
 
 def select_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -57,11 +66,6 @@ def select_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[typed(f) for f in schema.fields])
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """JSON Lines read with a declared schema (no inference)."""
-    return spark.read.schema(schema).json(path)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """A CSV folder with headers, replacing any old output."""
     df.write.mode("overwrite").option("header", True).csv(path)
@@ -127,27 +131,28 @@ def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str] = ("co
      .partitionBy(*by).parquet(path))
 
 
-def clear_gone_companies(rows: DataFrame, path: str, fmt: str,
-                         companies: Sequence[str] | None = None) -> None:
+def clear_gone_companies(rows: DataFrame, path: str, fmt: str, companies: Sequence[str] | None = None,
+                         by: Sequence[str] = ("company",)) -> None:
     """Empty the stored folders of companies that a run covered but has no rows for.
 
     A partitioned overwrite with ``rows`` leaves the folders of all other
     companies as they were. Those among ``companies`` (all of them for a full
-    run) get a table without rows.
+    run) get a table without rows. ``by`` are the folder keys, ``company`` among them.
     """
     spark = rows.sparkSession
     stored = spark.read.format("binaryFile").load(path)
     if "company" not in stored.columns:  # nothing has been written for any company
         return
-    stored = stored.select(F.col("company").cast("string").alias("company")).distinct()
+    stored = stored.select(*[F.col(c).cast("string").alias(c) for c in by]).distinct()
     if companies is not None:
         stored = stored.where(F.col("company").isin(list(companies)))
-    gone = stored.join(rows.select("company").distinct(), "company", "left_anti").collect()
+    gone = stored.join(rows.select(*by).distinct(), list(by), "left_anti").collect()
     columns = ([T.StructField("value", T.StringType())] if fmt == "text"
-               else [f for f in rows.schema.fields if f.name != "company"])
-    for (company,) in gone:
+               else [f for f in rows.schema.fields if f.name not in by])
+    for keys in gone:
+        folder = "/".join(f"{name}={value}" for name, value in zip(by, keys))
         (spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite")
-         .format(fmt).save(f"{path}/company={company}"))
+         .format(fmt).save(f"{path}/{folder}"))
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -30,10 +30,14 @@ def read_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 def start_post_store(stream: DataFrame, store: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
-    """Add every micro-batch of posts to ``store``; with ``available_now`` stop when all are read."""
+    """Add every micro-batch of posts to ``store`` and write the weeks that it changed.
+
+    With ``available_now`` the stream stops when all posts are read.
+    """
 
     def add(batch: DataFrame, number: int) -> None:
         incremental.add_batch(batch, store, str(number))
+        incremental.write_changed_weeks(batch.sparkSession, store, str(number))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

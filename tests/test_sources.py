@@ -89,7 +89,6 @@ def test_column_helpers(spark):
     assert "instaLkeCountSum" in columns.with_legacy_headers(df).columns
     filled = columns.fill_missing_counts(df, ["c"]).first()
     assert filled.c == 0
-    assert columns.week_slice(df.withColumn("week", F.to_date("week")), "2023-01-02").count() == 1
 
 
 def test_exports_find_columns_per_file_and_name_a_missing_one(spark):
