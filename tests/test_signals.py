@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postmarket.plans import classifier, jobs, signals, weekly
 from postmarket.schemas import INSTAGRAM_POSTS
@@ -112,12 +113,18 @@ def test_column_types_come_from_all_values(spark, tmp_path):
     assert found.count() == 4
 
 
-def test_a_rerun_clears_the_quarantine_of_mended_companies(spark, small_dir):
+def test_a_rerun_clears_the_quarantine_of_mended_companies(spark, odd_dir):
     out = scratch_dir(spark, "mended")
-    raw, bars = tables.instagram_posts(spark, small_dir), tables.stock_bars(spark, small_dir)
-    jobs.write_top_posts(raw, bars, out)
-    before = {r[0] for r in spark.read.parquet(f"{out}/quarantine").select("company").distinct().collect()}
+    raw, bars = tables.instagram_posts(spark, odd_dir), tables.stock_bars(spark, odd_dir)
+    # Made up for the test: every tenth post lost its date.
+    damaged = raw.withColumn("timestamp", F.when(F.col("id") % 10 == 0, "no date").otherwise(F.col("timestamp")))
+
+    def quarantined() -> set[str]:
+        rows = spark.read.parquet(f"{out}/quarantine").select("company").distinct()
+        return {r.company for r in rows.collect()}
+
+    jobs.write_top_posts(damaged, bars, out)
+    before = quarantined()
     mended = sorted(before)[0]
     jobs.write_top_posts(raw.where("timestamp RLIKE '^[0-9]{4}-'"), bars, out, [mended])
-    after = {r[0] for r in spark.read.parquet(f"{out}/quarantine").select("company").distinct().collect()}
-    assert len(before) > 1 and after == before - {mended}
+    assert len(before) > 1 and quarantined() == before - {mended}
