@@ -21,6 +21,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % FOLDS == HELD_OUT_FOLD
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of the rows that training may read, one per id."""
+    return (labels.select("doc_id", F.col(label).cast("int").alias("label"))
+            .where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+            .groupBy("doc_id").agg(F.max("label").alias("label")))
+
+
 def training_texts(docs: DataFrame, labels: DataFrame, label: str,
                    rows_per_label: Mapping[int, int]) -> DataFrame:
     """``doc_id, data, label`` of the chosen training rows; data is the text in UTF-8.
@@ -28,9 +35,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str,
     The ids are chosen on the narrow label table, so only their texts are moved.
     Rows with a null id or label are left out, and a repeated label row counts once.
     """
-    known = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
-             .where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-             .groupBy("doc_id").agg(F.max("label").alias("label")))
+    known = known_labels(labels, label)
     chosen = None
     for value, rows in rows_per_label.items():
         some = (known.where(F.col("label") == value)

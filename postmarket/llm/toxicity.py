@@ -7,7 +7,8 @@ holds word beginnings that are far commoner in texts labelled toxic than in
 others, so inflected and compound forms are found too; words of two or three letters
 enter it whole. Boosted trees combine the
 features, and isotonic regression on rows they have not seen turns their margin
-into a probability.
+into a probability. Toxic texts are chosen more often for learning than they occur,
+so the regression weights each label by its share of all labels.
 
 At most ``TRAINING_ROWS`` labelled texts are used; all documents are scored
 whole. A null or empty text has only zero features. With fewer than two labels to
@@ -18,10 +19,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -29,7 +30,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmarket.llm.labelled import held_out, training_texts
+from postmarket.llm.labelled import held_out, known_labels, training_texts
 
 # Labelled rows used for learning, by label.
 TRAINING_ROWS = {1: 2048, 0: 6144}
@@ -153,17 +154,20 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         sorted(measured), "doc_id long, part long, label double, features array<double>")
     rows = rows.withColumn("features", array_to_vector("features")).coalesce(2).cache()
     fitting, checking = rows.where("part > 0"), rows.where("part = 0")
-    seen = [row.label for row in measured]
-    share = float(np.mean(seen)) if seen else 0.0
+    seen = Counter(row.label for row in measured)
+    totals = dict(known_labels(labels, "toxic").where(F.col("label").isin(0, 1))
+                  .groupBy("label").count().collect())
+    share = totals.get(1, 0) / max(1, sum(totals.values()))
     counts = {(row.part > 0, row.label) for row in measured}
     if len(counts) < 4:
         rows.unpersist()
         return ToxicityModel(lexicon, None, None, share)
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7,
                           subsamplingRate=1.0).fit(fitting)
+    weight = F.when(F.col("label") == 1, totals[1] / seen[1]).otherwise(totals[0] / seen[0])
     margins = trees.transform(checking).select(
-        "label", vector_to_array("rawPrediction")[1].alias("margin"))
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="label",
+        "label", weight.alias("weight"), vector_to_array("rawPrediction")[1].alias("margin"))
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", weightCol="weight",
                                      predictionCol="score").fit(margins)
     rows.unpersist()
     return ToxicityModel(lexicon, trees, calibration, share)

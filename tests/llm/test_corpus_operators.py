@@ -303,6 +303,16 @@ def test_toxicity_on_held_out_rows(labelled):
     assert toxicity.with_toxicity(docs, toxicity.learn(docs, labels.limit(0))).count() == 402
 
 
+def test_toxicity_is_a_probability_when_learning_from_more_toxic_rows(spark, monkeypatch):
+    # One text in ten is labelled toxic, whatever it says; half of the chosen rows are.
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", {1: 60, 0: 60})
+    docs = spark.createDataFrame([(k, "word " * 20 + "!" * (k * 7 % 5)) for k in range(1000)],
+                                 "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    scored = toxicity.with_toxicity(docs, toxicity.learn(docs, labels))
+    assert 0.04 < scored.agg(F.avg("score")).first()[0] < 0.2
+
+
 def test_short_insults_count_as_whole_words(spark):
     # A made-up insult of three letters.
     rows = [(k % 2, (prose(k, 20) + " zog" * (k % 2)).encode()) for k in range(40)]
