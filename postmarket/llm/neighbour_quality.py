@@ -23,8 +23,9 @@ every score is 0.5. Repeated rows get equal scores.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -107,14 +108,38 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, length, out=np.zeros_like(matrix), where=length > 0)
 
 
-def main_directions(matrix: np.ndarray, count: int) -> np.ndarray:
-    """The first right singular vectors, as columns, by subspace iteration."""
-    width = min(count + 16, *matrix.shape)
-    found = np.random.default_rng(0).standard_normal((matrix.shape[1], width), np.float32)
-    for _ in range(8 if width else 0):
-        found = np.linalg.qr(matrix.T @ (matrix @ found))[0]
+class PackedRows:
+    """Rows of terms kept without their zeros and given out in full, a block at a time."""
+
+    def __init__(self, rows: Iterable[np.ndarray]):
+        self.blocks = []
+        rows = iter(rows)
+        while some := list(islice(rows, BLOCK_TEXTS)):
+            block = np.stack(some)
+            present = block != 0
+            self.blocks.append((np.packbits(present, axis=1), block[present]))
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        for packed, values in self.blocks:
+            present = np.unpackbits(packed, axis=1, count=N_TERMS).view(bool)
+            block = np.zeros(present.shape, np.float32)
+            block[present] = values
+            yield block
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        return np.concatenate([block @ matrix for block in self])
+
+
+def main_directions(rows: PackedRows, spread: np.ndarray, count: int) -> np.ndarray:
+    """The first right singular vectors of the weighted rows, as columns, by subspace iteration."""
+    weights = spread[:, None]
+    width = min(count + 16, N_TERMS, sum(len(packed) for packed, _ in rows.blocks))
+    found = np.random.default_rng(0).standard_normal((N_TERMS, width), np.float32)
+    for _ in range(8):
+        turned = weights * found
+        found = np.linalg.qr(weights * sum(block.T @ (block @ turned) for block in rows))[0]
     # The directions within the subspace, longest first.
-    _, _, turned = np.linalg.svd(matrix @ found, full_matrices=False)
+    _, _, turned = np.linalg.svd(rows.times(weights * found), full_matrices=False)
     return (found @ turned.T)[:, :count]
 
 
@@ -148,20 +173,22 @@ class NeighbourModel:
         return scores
 
 
-def fit(terms: np.ndarray, labels: Iterable[int]) -> NeighbourModel:
+def fit(terms: Iterable[np.ndarray], labels: Iterable[int]) -> NeighbourModel:
     """The latent space of the labelled texts' terms, with those texts as neighbours."""
     labels = np.asarray(list(labels), np.float32)
+    if not len(labels):
+        return NeighbourModel(np.zeros((N_TERMS, 0)), np.zeros((0, 0)), labels)
+    rows = PackedRows(terms)
     # Terms that are rare in the sample tell more; a term seen nowhere gets no weight.
-    seen = (terms > 0).sum(axis=0)
-    spread = np.where(seen, np.log1p(len(terms) / np.maximum(seen, 1)), 0).astype(np.float32)
-    weighted = terms * spread
+    seen = sum(np.count_nonzero(block, axis=0) for block in rows)
+    squares = sum(np.square(block).sum(axis=0) for block in rows)
+    spread = np.where(seen, np.log1p(len(labels) / np.maximum(seen, 1)), 0).astype(np.float32)
     for group in (SURFACE, WORDS, LETTERS):
-        length = np.sqrt(np.square(weighted[:, group]).sum() / max(1, len(terms)))
+        length = np.sqrt((squares[group] * np.square(spread[group])).sum() / len(labels))
         if length > 0:
-            weighted[:, group] /= length
             spread[group] /= length
-    directions = main_directions(weighted, DIMENSIONS)
-    return NeighbourModel(spread[:, None] * directions, unit_rows(weighted @ directions), labels)
+    basis = spread[:, None] * main_directions(rows, spread, DIMENSIONS)
+    return NeighbourModel(basis, unit_rows(rows.times(basis)), labels)
 
 
 def learn(docs: DataFrame, labels: DataFrame, label: str = "quality",
@@ -174,9 +201,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality",
                                                     for text in data]), "binary")
     rows = sample.select("doc_id", "label", terms_of("data")).collect()
     rows.sort(key=lambda row: row[0])  # the same model however the rows were spread
-    terms = np.zeros((len(rows), N_TERMS), np.float32)
-    for place, row in enumerate(rows):
-        terms[place] = np.frombuffer(zlib.decompress(row[2]), np.float32)
+    terms = (np.frombuffer(zlib.decompress(row[2]), np.float32) for row in rows)
     return fit(terms, [row[1] for row in rows])
 
 
