@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmarket.operators import columns
+from postmarket.plans import jobs
 from postmarket.schemas import TWEETS
 from postmarket.session import scratch_dir
 from postmarket.sources import files, tables
@@ -113,3 +114,50 @@ def test_a_table_without_a_declared_column_is_an_error(spark, odd_dir):
         f"{root}/instagram_posts.parquet")
     with pytest.raises(ValueError, match="likesCount"):
         tables.instagram_posts(spark, root)
+
+
+def _company_exports(root, count):
+    # Made-up bars for the test, one small export per company.
+    for k in range(count):
+        os.makedirs(os.path.join(root, "stock_bars", f"company=c{k:02d}"))
+        with open(os.path.join(root, "stock_bars", f"company=c{k:02d}", "a.csv"), "w", encoding="utf-8") as fh:
+            fh.write(f"Date,Open,Close,Volume\n2023-01-02,1.5,2.5,{k}\n")
+
+
+def test_exports_of_many_companies_are_listed_in_few_tasks_and_parsed_once(spark):
+    root = _local(spark, "many")
+    _company_exports(root, 60)
+    context, group = spark.sparkContext, "many-exports"
+    parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(parallelism)
+    context.setJobGroup(group, "read the exports of many companies")
+    try:
+        bars = jobs._exported(spark, root, "stock_bars", jobs.BAR_COLUMNS)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group)
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism < 60
+    assert spark.conf.get(parallelism) == before
+    assert all(name.endswith(".parquet") for name in bars.inputFiles())
+    assert sorted((r.company, r.Volume) for r in bars.collect()) == [(f"c{k:02d}", k) for k in range(60)]
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark):
+    path = os.path.join(_local(spark, "folders"), "t")
+    rows = spark.createDataFrame([(f"c{k:02d}", k) for k in range(40)], "company string, id int")
+    files.write_partitioned_parquet(rows, path, spread_by=("id",))
+    written = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    assert len(written) == 40
+    assert len({os.path.basename(name).split("-")[1] for name in written}) > 2
+
+
+def test_whole_numbers_keep_their_value_however_they_are_written(spark):
+    # Made-up counts for the test.
+    texts = {"12": 12, "-3": -3, "+5": 5, " 7 ": 7, "007": 7, "19345.0": 19345, "8.": 8, "1.5": None,
+             "1.2K": None, "": None, "\t4": None, "99999999999999999999": None}
+    df = spark.createDataFrame([(t, t) for t in texts] + [("none", None)], "name string, n string")
+    wanted = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    got = {r.name: r.n for r in files.select_declared(df, wanted).collect()}
+    assert got == texts | {"none": None}
